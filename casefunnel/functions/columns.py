@@ -171,3 +171,10 @@ def icontains_any(c, terms) -> Column:
 def in_lower(c, values) -> Column:
     """Case-insensitive membership."""
     return F.lower(col_(c)).isin([v.lower() for v in values])
+
+
+def ntz_lit(value: dt.datetime | dt.date) -> Column:
+    """A naive timestamp literal, independent of any time zone setting."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

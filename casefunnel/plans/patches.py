@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casefunnel import params
-from casefunnel.functions.columns import MONEY_TYPE, id15, in_lower, month_end
+from casefunnel.functions.columns import MONEY_TYPE, id15, in_lower, month_end, ntz_lit
 from casefunnel.operators.dedup import first_per_key, latest_extract
 from casefunnel.operators.merge import patch_columns
 from casefunnel.plans import loaders
@@ -115,7 +115,7 @@ def repair_addresses(
     intake in its latest extract.
     """
     candidates = submissions.where(
-        (F.col("form_filled_date") >= F.lit(min_form_time))
+        (F.col("form_filled_date") >= ntz_lit(min_form_time))
         & F.col("crm_intake_id").isNotNull()
         & F.col("street_address").isNotNull()
         & (F.col("street_address") == F.col("city"))
@@ -190,12 +190,12 @@ def backfill_crm_ids(
     creation time, then id, sets both ids; a NULL account id is copied.
     """
     targets = submissions.where(
-        F.col("form_filled_date").between(F.lit(start), F.lit(end))
+        F.col("form_filled_date").between(ntz_lit(start), ntz_lit(end))
     ).select("id", "crm_intake_id", "crm_account_id")
     quals = qualifications.where(
         F.col("intake_id").isNotNull()
         & F.col("submission_id").isNotNull()
-        & (F.col("created_date") >= F.lit(min_created))
+        & (F.col("created_date") >= ntz_lit(min_created))
     )
     first = first_per_key(
         quals, ["submission_id"], [F.col("created_date").asc(), F.col("id").asc()]

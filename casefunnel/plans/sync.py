@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casefunnel import params
-from casefunnel.functions.columns import icontains_any, in_lower
+from casefunnel.functions.columns import icontains_any, in_lower, ntz_lit
 from casefunnel.operators.dedup import latest_extract
 from casefunnel.operators.merge import quarantine, upsert
 from casefunnel.plans import loaders
@@ -184,7 +184,7 @@ def intake_filter(min_time=params.INTAKE_MIN_TIME) -> Column:
     stage = (F.lower(F.col("qa_status")) == "approved") | in_lower(
         F.col("status"), params.INTAKE_QUALIFYING_STATUSES
     )
-    recent = (F.col("created_date") > F.lit(min_time)) | (F.col("converted_date") > F.lit(min_time))
+    recent = (F.col("created_date") > ntz_lit(min_time)) | (F.col("converted_date") > ntz_lit(min_time))
     keep = (
         assigned
         & F.coalesce(stage, F.lit(False))
