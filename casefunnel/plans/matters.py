@@ -26,6 +26,7 @@ from casefunnel.functions.columns import (
 from casefunnel.plans import loaders
 from casefunnel.plans.patches import paid_payments
 from casefunnel.plans.sync import sync_matters
+from casefunnel.plans.reference_sql import SYNCED_MATTERS, TYPED_PAYMENTS, with_
 
 
 def zero():
@@ -301,7 +302,6 @@ def fee_collection_reconciliation_from(spark: SparkSession, d: str) -> DataFrame
 
 # ---------------------------------------------------------------- reference SQL
 
-from casefunnel.plans.reference_sql import SYNCED_MATTERS, TYPED_PAYMENTS, with_  # noqa: E402
 
 _M = with_(SYNCED_MATTERS)
 
