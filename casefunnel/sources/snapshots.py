@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 VERSION_PREFIX = "version="
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
@@ -23,7 +23,7 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions under ``root`` whose write has committed, ascending."""
-    fs, p, jvm = _fs(spark, root)
+    fs, p, jvm = hadoop_fs(spark, root)
     if not fs.exists(p):
         return []
     out = []
