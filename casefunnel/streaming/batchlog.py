@@ -1,0 +1,74 @@
+"""A table kept as one folder per streaming batch."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from casefunnel.operators.dedup import first_per_key
+from casefunnel.sources.snapshots import hadoop_fs
+
+BATCH = "batch"
+
+
+class BatchLog:
+    """Rows written per batch id under ``root``; readers see committed batches."""
+
+    def __init__(self, root: str, schema: StructType):
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def batches(self, spark: SparkSession) -> list[int]:
+        fs, p, jvm = hadoop_fs(spark, self.root)
+        if not fs.exists(p):
+            return []
+        out = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(BATCH + "="):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                    out.append(int(name[len(BATCH) + 1:]))
+        return sorted(out)
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """All rows of committed batches (before ``before``), with ``batch``."""
+        batches = [b for b in self.batches(spark) if before is None or b < before]
+        full = StructType(list(self.schema.fields)).add(BATCH, "long")
+        if not batches:
+            return spark.createDataFrame([], full)
+        paths = [f"{self.root}/{BATCH}={b}" for b in batches]
+        return spark.read.schema(full).option("basePath", self.root).parquet(*paths)
+
+    def write(self, df: DataFrame, batch_id: int, sort_by: str | None = None) -> None:
+        out = df.select(*[f.name for f in self.schema.fields])
+        if sort_by:
+            out = out.sortWithinPartitions(sort_by)
+        out.write.mode("overwrite").parquet(f"{self.root}/{BATCH}={batch_id}")
+
+    def newest(self, spark: SparkSession, key: str = "id", before: int | None = None) -> DataFrame:
+        """The row of each key from its latest batch."""
+        rows = self.read(spark, before)
+        return first_per_key(rows, [key], [F.col(BATCH).desc()]).drop(BATCH)
+
+
+def stream_source(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None):
+    """A file stream over a folder of Parquet files, or over one file."""
+    fs, p, _ = hadoop_fs(spark, path)
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return reader.option("pathGlobFilter", p.getName()).parquet(str(p.getParent()))
+    return reader.parquet(path)
+
+
+def run_available(stream_df: DataFrame, sink, checkpoint: str) -> None:
+    """Process everything available now, then stop (restartable)."""
+    q = (
+        stream_df.writeStream.trigger(availableNow=True)
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(sink)
+        .start()
+    )
+    q.awaitTermination()
