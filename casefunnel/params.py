@@ -87,3 +87,12 @@ LATE_LANDING_DAYS = 7
 # First file review task: its name, and staff ids never assigned.
 FILE_REVIEW_TASK = "New File Review"
 LAWYER_USER_TYPE = "Attorney"
+
+# Deep links to records (invented hosts; set to the firm's systems).
+LEGACY_PERSON_URL = "https://legacy.example.invalid/contacts/person/"
+CRM_MATTER_URL = "https://crm.example.invalid/r/Matter/"
+CRM_INTAKE_URL = "https://crm.example.invalid/r/Intake/"
+CRM_URL_SUFFIX = "/view"
+
+# Legacy contracts: the consulting attorney code of family cases.
+FAMILY_ATTORNEY_CODE = "VA"
