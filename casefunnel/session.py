@@ -38,3 +38,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", value)
     spark.sparkContext.setCheckpointDir(value)
     return value
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Reports reuse the synced tables in several branches; materializing them
+    once keeps plans short and lets a lost executor recover from the
+    written copy instead of recomputing the sync.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
