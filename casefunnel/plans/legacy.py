@@ -574,3 +574,32 @@ FROM latest l LEFT JOIN staff st ON st.id = l.consulted_by_id
 WHERE l.consulta_date IS NOT NULL AND l.consulted_by_id IS NOT NULL
 GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------- file review assignee
+
+
+def first_file_review_assignee(
+    tasks: DataFrame,
+    case_staff: DataFrame,
+    task_name: str = params.FILE_REVIEW_TASK,
+    excluded_ids=(),
+    lawyer_type: str = params.LAWYER_USER_TYPE,
+) -> DataFrame:
+    """Per case, the staff member given the earliest completed file review.
+
+    ``tasks`` is (case_id, name, assigned_to, completed_at) and
+    ``case_staff`` (id, formatted_name, user_type).  Lawyers, blocked ids
+    and unknown assignees are skipped; unfinished tasks rank last; ties go
+    to the lower staff id.
+    """
+    t = tasks.where((F.col("name") == task_name) & F.col("assigned_to").isNotNull())
+    if excluded_ids:
+        t = t.where(~F.col("assigned_to").isin(*excluded_ids))
+    s = case_staff.where(F.col("user_type") != lawyer_type).select(
+        F.col("id").alias("assigned_to"), "formatted_name")
+    j = t.join(s, "assigned_to", "inner")
+    first = first_per_key(
+        j, ["case_id"], [F.col("completed_at").asc_nulls_last(), F.col("assigned_to").asc()]
+    )
+    return first.select("case_id", F.col("formatted_name").alias("paralegal_assigned"))
