@@ -140,20 +140,21 @@ def matter_status_flags_from(spark: SparkSession, d: str) -> DataFrame:
     return matter_status_flags(synced_matters(spark, d))
 
 
-def deposit_progress(matters: DataFrame) -> DataFrame:
-    """Collected is the paid deposit capped at the amount due; NULLs are 0."""
+def progress_columns():
+    """(collected, remaining): the paid deposit capped at the amount due,
+    and what is left of it; NULL amounts count as 0."""
     due = F.coalesce(F.col("initial_deposit_total"), zero())
     collected = cap_amount("initial_deposit_paid", "initial_deposit_total")
-    return matters.select(
-        F.col("id").alias("matter_id"),
-        "open_date",
-        collected.cast(MONEY_TYPE).alias("collected"),
-        (due - collected).cast(MONEY_TYPE).alias("remaining"),
-    )
+    return (collected.cast(MONEY_TYPE).alias("collected"),
+            (due - collected).cast(MONEY_TYPE).alias("remaining"))
+
+
+def deposit_progress(matters: DataFrame) -> DataFrame:
+    return matters.select(F.col("id").alias("matter_id"), "open_date", *progress_columns())
 
 
 def deposit_progress_matters(matters: DataFrame) -> DataFrame:
-    return deposit_progress(matters).select("matter_id", "collected", "remaining")
+    return matters.select(F.col("id").alias("matter_id"), *progress_columns())
 
 
 def deposit_progress_matters_from(spark: SparkSession, d: str) -> DataFrame:
