@@ -81,3 +81,33 @@ def test_latest_decision_outside_period_drops_the_form(spark):
     assert [r["id"] for r in rows] == ["3"]
     assert rows[0]["consulta_status"] == "Converted to contract"
     assert rows[0]["down_payment_received"] is None or rows[0]["down_payment_received"] == Decimal("0")
+
+
+def test_strategist_by_either_id_matches_the_or_join(spark):
+    staff = spark.createDataFrame(
+        [(1, "crmA", "a@x"), (2, "crmA", "b@x"), (3, "crmC", "c@x"), (4, None, "d@x")],
+        "id bigint, crm_user_id string, work_email string",
+    )
+    rows = spark.createDataFrame(
+        [
+            ("r1", "crmA", 3),     # two staff by CRM id plus one more by id
+            ("r2", "crmA", 1),     # the id match is one of the CRM matches
+            ("r3", "crmZ", 4),     # by id only
+            ("r4", None, None),    # nothing to match
+            ("r5", "crmZ", 99),    # keys that match no staff
+            ("r6", None, 2),
+            ("r6", None, 2),       # repeated row
+        ],
+        "rid string, lm_strategy_specialist string, sd_consulted_by_id bigint",
+    )
+    got = reports.strategist_by_either_id(rows, staff)
+    st = staff.select(F.col("id").alias("sid"), F.col("crm_user_id").alias("scrm"),
+                      F.col("work_email").alias("strategy_specialist_email"))
+    expected = rows.join(
+        st,
+        (F.col("lm_strategy_specialist") == F.col("scrm")) | (F.col("sd_consulted_by_id") == F.col("sid")),
+        "left",
+    ).select(*rows.columns, "strategy_specialist_email")
+    assert got.columns == expected.columns
+    assert sorted(got.collect(), key=str) == sorted(expected.collect(), key=str)
+    assert got.count() == 10
