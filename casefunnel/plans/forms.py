@@ -52,34 +52,38 @@ def office_rule(code, when, openings=params.OFFICE_OPENINGS):
     return F.coalesce(rule.otherwise(F.lit(params.VIRTUAL_OFFICE)), F.lit(params.VIRTUAL_OFFICE))
 
 
-def zip_matches(forms: DataFrame, office_zips: DataFrame, zip_col: str = "zip_code") -> DataFrame:
-    """Forms joined to office zips by the stored zip or its first five
-    characters, each office-zip row once per form.
-
-    This is the equi-join rewrite of ``zip = a OR zip = b``: one join per
-    key, the second skipping rows the first already matched.
+def with_zip_offices(forms: DataFrame, office_zips: DataFrame, zip_col: str = "zip_code") -> DataFrame:
+    """Forms with the ``office_code`` of every office-zip row matching the
+    stored zip or its first five characters: one row per match, and one row
+    with a NULL ``office_code`` for a form that matches none.
+
+    This is the left join on ``zip = a OR zip = b`` rewritten as two
+    equi-joins that read the forms once: office zips are grouped into one
+    list of offices per zip (a table the size of the office-zip list), the
+    forms look up their full zip and, where it differs, their five-character
+    zip, and the two lists are exploded together.
     """
-    oz = office_zips.select(F.col("zip_code").alias("_oz_zip"), "office_code")
+    code_type = office_zips.schema["office_code"].dataType.simpleString()
+    offices = office_zips.groupBy("zip_code").agg(F.collect_list("office_code").alias("codes"))
+    full = offices.select(F.col("zip_code").alias("_full_zip"), F.col("codes").alias("_full"))
+    short = offices.select(F.col("zip_code").alias("_five_zip"), F.col("codes").alias("_five"))
     z = F.col(zip_col)
     five = F.substring(z, 1, 5)
-    by_full = forms.join(oz, z == F.col("_oz_zip"), "inner")
-    by_five = forms.where(five != z).join(oz, five == F.col("_oz_zip"), "inner")
-    return by_full.unionByName(by_five).drop("_oz_zip")
+    j = forms.join(full, z == F.col("_full_zip"), "left").join(
+        short, F.when(five != z, five) == F.col("_five_zip"), "left")
+    none = F.array().cast(f"array<{code_type}>")
+    codes = F.concat(F.coalesce(F.col("_full"), none), F.coalesce(F.col("_five"), none))
+    return j.withColumn("office_code", F.explode_outer(codes)).drop(
+        "_full_zip", "_full", "_five_zip", "_five")
 
 
 def assign_office(submissions: DataFrame, office_zips: DataFrame) -> DataFrame:
     """Office per form and matching office-zip row; no match gives VIRTUAL."""
     forms = submissions.select("id", "zip_code", "form_filled_date")
-    matched = zip_matches(forms, office_zips).select(
+    return with_zip_offices(forms, office_zips).select(
         F.col("id").alias("submission_id"),
         office_rule(F.col("office_code"), F.col("form_filled_date")).alias("office_code"),
     )
-    unmatched = forms.join(matched.select(F.col("submission_id").alias("id")).distinct(),
-                           "id", "left_anti")
-    return matched.unionByName(
-        unmatched.select(F.col("id").alias("submission_id"),
-                         F.lit(params.VIRTUAL_OFFICE).alias("office_code"))
-    )
 
 
 def assign_office_from(spark: SparkSession, d: str) -> DataFrame:
