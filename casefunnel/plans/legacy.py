@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from casefunnel import params
 from casefunnel.functions.columns import (
@@ -74,23 +75,22 @@ def first_payment_date_from(spark: SparkSession, d: str) -> DataFrame:
 
 def opening_month_receipts(cases: DataFrame, billing: DataFrame) -> DataFrame:
     """Completed billing paid from the month of the first completed bill to
-    00:00 on the last day of the case's creation month, per case."""
-    done = completed_billing(billing)
-    first_created = done.groupBy("case_id").agg(F.min("created_at").alias("first_created"))
-    daily = done.groupBy("case_id", "paid_on").agg(F.sum("amount").alias("amount"))
+    00:00 on the last day of the case's creation month, per case.
+
+    Bills are summed per case and paid day first (keeping each day's
+    earliest bill time), so the per-case window that finds the first bill
+    sees at most one row per day even for a case with millions of bills.
+    Cases are then joined once and the window rows summed per case.
+    """
+    daily = completed_billing(billing).groupBy("case_id", "paid_on").agg(
+        F.sum("amount").alias("amount"), F.min("created_at").alias("day_first"))
+    daily = daily.withColumn("first_created", F.min("day_first").over(Window.partitionBy("case_id")))
     c = cases.select(F.col("id").alias("case_id"), F.col("created_at").alias("case_created"))
-    bounds = c.join(first_created, "case_id", "inner").select(
-        "case_id",
-        F.trunc("first_created", "month").cast("timestamp_ntz").alias("lo"),
-        F.last_day("case_created").cast("timestamp_ntz").alias("hi"),
-    )
-    within = daily.join(bounds, "case_id", "inner").where(
-        F.col("paid_on").between(F.col("lo"), F.col("hi"))
-    )
-    sums = within.groupBy("case_id").agg(F.sum("amount").alias("receipts"))
-    return c.join(sums, "case_id", "left").select(
-        "case_id", F.coalesce("receipts", zero()).cast(MONEY_TYPE).alias("receipts")
-    )
+    lo = F.trunc("first_created", "month").cast("timestamp_ntz")
+    hi = F.last_day("case_created").cast("timestamp_ntz")
+    inside = F.when(F.col("paid_on").between(lo, hi), F.col("amount"))
+    return c.join(daily, "case_id", "left").groupBy("case_id").agg(
+        F.coalesce(F.sum(inside), zero()).cast(MONEY_TYPE).alias("receipts"))
 
 
 def opening_month_receipts_from(spark: SparkSession, d: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casefunnel import params
@@ -180,16 +180,23 @@ def overdue_deposit_balances_from(spark: SparkSession, d: str) -> DataFrame:
 # ---------------------------------------------------------------- links to web forms
 
 
-def forms_per_phone(submissions: DataFrame) -> DataFrame:
-    """(phone, highest form id, form count) per exact phone text.
+def forms_per_phone(submissions: DataFrame, carry: dict[str, Column] | None = None) -> DataFrame:
+    """(phone, highest form id, form count) per exact phone text, plus the
+    ``carry`` columns of that highest-id form.
 
     A placeholder number shared by thousands of forms becomes one row here,
     before any join, so it can neither skew a join nor multiply matters.
+    The highest-id form is a ``max`` over (id, carried columns), which Spark
+    combines map-side like the count.
     """
+    carry = carry or {}
+    pick = F.max(F.struct(F.col("id").alias("submission_id"),
+                          *[c.alias(n) for n, c in carry.items()])).alias("_pick")
     return (
         submissions.where(F.col("phone_number").isNotNull())
         .groupBy(F.col("phone_number").alias("phone"))
-        .agg(F.max("id").alias("submission_id"), F.count(F.lit(1)).alias("linked_forms"))
+        .agg(pick, F.count(F.lit(1)).alias("linked_forms"))
+        .select("phone", "_pick.*", "linked_forms")
     )
 
 
@@ -208,19 +215,20 @@ def link_matters_by_phone_from(spark: SparkSession, d: str) -> DataFrame:
 
 
 def prefer_contact_fields(matters: DataFrame, submissions: DataFrame) -> DataFrame:
-    """CRM client contacts, completed from the phone-linked form where NULL."""
-    link = link_matters_by_phone(matters, submissions)
-    forms = submissions.select(
-        F.col("id").alias("submission_id"), F.col("email").alias("f_email"),
-        F.col("residence_country").alias("f_country"),
-        full_name("first_name", "last_name").alias("f_name"),
-    )
-    j = (
-        matters.select(F.col("id").alias("matter_id"), "client_email", "client_residence_country",
-                       "client_full_name")
-        .join(link.select("matter_id", "submission_id"), "matter_id", "left")
-        .join(forms, "submission_id", "left")
-    )
+    """CRM client contacts, completed from the phone-linked form where NULL.
+
+    The linked form is the phone's highest-id form, as in
+    ``link_matters_by_phone``; its contacts ride along in the per-phone
+    reduction, so forms and matters are each read once.
+    """
+    per_phone = forms_per_phone(submissions, {
+        "f_email": F.col("email"), "f_country": F.col("residence_country"),
+        "f_name": full_name("first_name", "last_name"),
+    })
+    j = matters.select(
+        F.col("id").alias("matter_id"), F.col("client_phone_number").alias("phone"),
+        "client_email", "client_residence_country", "client_full_name",
+    ).join(per_phone, "phone", "left")
     return j.select(
         "matter_id",
         F.coalesce("client_email", "f_email").alias("email"),
