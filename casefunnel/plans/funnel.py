@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from casefunnel import params
 from casefunnel.plans import loaders
+from casefunnel.plans.reference_sql import SYNCED_INTAKES, SYNCED_MATTERS, with_
 from casefunnel.plans.sync import sync_intakes, sync_matters
 
 MEASURES = ["forms", "screened_forms", "contracted_forms", "intakes", "matters"]
-from casefunnel.plans.reference_sql import SYNCED_INTAKES, SYNCED_MATTERS, with_
 
 
 def _month(c):
@@ -26,38 +26,37 @@ def monthly_funnel_counts(
 ) -> DataFrame:
     """Forms, screened forms, contracted forms, leads and matters per month.
 
-    Screened and contracted forms are found with left semi joins against
-    the distinct form ids, so a form counts once however many screenings or
-    decisions it has.
+    Forms are read once and flagged by left joins against the distinct ids
+    of screened and contracted forms, so a form counts once however many
+    screenings or decisions it has (and a form id holding most screenings
+    is reduced map-side first).  Forms, leads and matters then become rows
+    of 0/1 measures aggregated per month in one pass.
     """
-    forms = submissions.where(F.col("form_filled_date").isNotNull()).select(
-        "id", _month("form_filled_date").alias("month")
-    )
     screened = screenings.where(F.col("intake_result_id") == 1).select(
-        F.col("submission_id").alias("id")
-    )
+        F.col("submission_id").alias("id")).distinct().withColumn("_screened", F.lit(1))
     contracted = decisions.where(F.col("status_id").isin(*params.CONTRACT_STATUS_IDS)).select(
-        F.col("submission_id").alias("id")
+        F.col("submission_id").alias("id")).distinct().withColumn("_contracted", F.lit(1))
+    forms = (
+        submissions.where(F.col("form_filled_date").isNotNull())
+        .select("id", _month("form_filled_date").alias("month"))
+        .join(screened, "id", "left")
+        .join(contracted, "id", "left")
+        .select(
+            "month", F.lit(1).alias("forms"),
+            F.coalesce("_screened", F.lit(0)).alias("screened_forms"),
+            F.coalesce("_contracted", F.lit(0)).alias("contracted_forms"),
+            F.lit(0).alias("intakes"), F.lit(0).alias("matters"),
+        )
     )
 
-    def counts(df, name):
-        return df.groupBy("month").agg(F.count(F.lit(1)).alias(name))
-
-    parts = [
-        counts(forms, "forms"),
-        counts(forms.join(screened, "id", "left_semi"), "screened_forms"),
-        counts(forms.join(contracted, "id", "left_semi"), "contracted_forms"),
-        counts(intakes.where(F.col("created_date").isNotNull())
-               .select(_month("created_date").alias("month")), "intakes"),
-        counts(matters.where(F.col("open_date").isNotNull())
-               .select(_month("open_date").alias("month")), "matters"),
-    ]
-    union = None
-    for p in parts:
-        union = p if union is None else union.unionByName(p, allowMissingColumns=True)
-    return union.groupBy("month").agg(
-        *[F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(m) for m in MEASURES]
-    )
+    def ones(df: DataFrame, date_col: str, measure: str) -> DataFrame:
+        return df.where(F.col(date_col).isNotNull()).select(
+            _month(date_col).alias("month"),
+            *[F.lit(1 if m == measure else 0).alias(m) for m in MEASURES])
+
+    rows = forms.unionByName(ones(intakes, "created_date", "intakes")).unionByName(
+        ones(matters, "open_date", "matters"))
+    return rows.groupBy("month").agg(*[F.sum(m).cast("long").alias(m) for m in MEASURES])
 
 
 def monthly_funnel_counts_from(spark: SparkSession, d: str) -> DataFrame:
