@@ -50,6 +50,14 @@ def _canonical(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _differ(old: DataFrame, new: DataFrame) -> bool:
+    """Whether two distinct edge sets differ: one full outer join."""
+    o = old.withColumn("_old", F.lit(True))
+    n = new.withColumn("_new", F.lit(True))
+    gap = o.join(n, [A, B], "full_outer").where(F.col("_old").isNull() | F.col("_new").isNull())
+    return gap.limit(1).count() > 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, component): the smallest node of each node's component.
 
@@ -62,9 +70,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     current = _canonical(edges).checkpoint()
     for _ in range(max_rounds):
         nxt = _canonical(_small_star(_large_star(current))).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        changed = _differ(current, nxt)
         current = nxt
-        if changed == 0:
+        if not changed:
             break
     else:
         raise RuntimeError("connected components did not converge")
