@@ -4,7 +4,10 @@ Both models are Spark ML pipelines (string indexing, one-hot encoding,
 median imputation, logistic regression), trained on decided records and
 applied to open ones; feature building and scoring stay in the JVM.
 Training data is split at random with a fixed seed so the held-out area
-under the ROC curve is reproducible.
+under the ROC curve is reproducible.  Features are materialized once before
+fitting: every estimator, the evaluation and the scoring read the written
+copy instead of re-running the feature joins, and the two sides of the
+random split come from the same fixed rows.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from casefunnel.operators.dedup import latest_extract
 from casefunnel.plans import loaders
 from casefunnel.plans.forms import earliest_submission_per_crm_id
 from casefunnel.plans.sync import sync_matters
+from casefunnel.session import materialize
 
 # Lead statuses that close a lead without a matter.
 LOST_LEAD_STATUSES = ("not converted", "turned down")
@@ -128,7 +132,7 @@ def lead_features(intakes_typed: DataFrame, submissions: DataFrame, screenings:
 
 def intake_conversion_model(intakes_typed, submissions, screenings, seed: int = 42):
     """(fitted model, open leads with their conversion probability)."""
-    feats = lead_features(intakes_typed, submissions, screenings)
+    feats = materialize(lead_features(intakes_typed, submissions, screenings))
     fitted = fit(feats.where("decided"), LEAD_CATEGORICAL, LEAD_NUMERIC, seed)
     scored = fitted.model.transform(feats.where(~F.col("decided")))
     return fitted, scored.select("intake_id", "status", "marketing_source", "case_type",
@@ -177,7 +181,7 @@ def payment_features(payments: DataFrame, matters: DataFrame) -> DataFrame:
 
 def payment_failure_model(payments, matters, seed: int = 42):
     """(fitted model, pending payments with their failure probability)."""
-    feats = payment_features(payments, matters)
+    feats = materialize(payment_features(payments, matters))
     fitted = fit(feats.where("decided"), PAYMENT_CATEGORICAL, PAYMENT_NUMERIC, seed)
     scored = fitted.model.transform(feats.where("open"))
     return fitted, scored.select(
