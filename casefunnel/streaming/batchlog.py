@@ -46,9 +46,17 @@ class BatchLog:
             out = out.sortWithinPartitions(sort_by)
         out.write.mode("overwrite").parquet(f"{self.root}/{BATCH}={batch_id}")
 
-    def newest(self, spark: SparkSession, key: str = "id", before: int | None = None) -> DataFrame:
-        """The row of each key from its latest batch."""
+    def newest(self, spark: SparkSession, key: str = "id", before: int | None = None,
+               only: DataFrame | None = None) -> DataFrame:
+        """The row of each key from its latest batch.
+
+        ``only`` (a frame with a ``key`` column) restricts the result to its
+        keys before the per-key pick, so a micro-batch shuffles the state
+        rows of the keys it touches rather than the whole log.
+        """
         rows = self.read(spark, before)
+        if only is not None:
+            rows = rows.join(only.select(key), key, "left_semi")
         return first_per_key(rows, [key], [F.col(BATCH).desc()]).drop(BATCH)
 
 

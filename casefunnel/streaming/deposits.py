@@ -76,8 +76,8 @@ class TrustDepositStream:
 
         # Payments: keep the newest record per payment id by extract time.
         plog = self.payment_log(spark)
-        stored = plog.newest(spark, before=batch_id)
         incoming = type_payments(dedupe(untag(batch, "payment", CRM_PAYMENTS_RAW)))
+        stored = plog.newest(spark, before=batch_id, only=incoming.select("id"))
         newest_in = incoming.groupBy("id").agg(F.max(F.struct("extracted_at", *[
             c for c in incoming.columns if c not in ("id", "extracted_at")])).alias("r")).select(
             "id", "r.*")
@@ -95,7 +95,9 @@ class TrustDepositStream:
         for t in touched[1:]:
             ids = ids.unionByName(t)
         ids = ids.where(F.col("id").isNotNull()).distinct()
-        matters = self.matters.state_log(spark).newest(spark).join(ids, "id", "left_semi")
+        matters = self.matters.state_log(spark).newest(spark, only=ids)
+        # Payment state is keyed by payment id but selected by matter, so the
+        # newest record of every payment is picked before the matter filter.
         pays = plog.newest(spark).join(ids.withColumnRenamed("id", "matter_id"), "matter_id",
                                        "left_semi")
         totals = trust_deposits(matters, pays, self.min_open_date).withColumn(

@@ -52,9 +52,10 @@ class StreamSync:
         spark = batch.sparkSession
         configure(spark)
         log = self.state_log(spark)
-        stored = log.newest(spark, before=batch_id)
+        typed = self.typed(batch)
+        stored = log.newest(spark, before=batch_id, only=typed.select("id"))
         self.write_side_outputs(batch, batch_id)
-        log.write(self.changed(self.typed(batch), stored), batch_id)
+        log.write(self.changed(typed, stored), batch_id)
 
     def write_side_outputs(self, batch: DataFrame, batch_id: int) -> None:
         return None
