@@ -15,67 +15,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casefunnel.session import checkpoint_dir
+from casefunnel.session import materialize
 
 A, B = "a", "b"
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col(A).alias("u"), F.col(B).alias("v")).unionByName(
-        edges.select(F.col(B).alias("u"), F.col(A).alias("v"))
-    )
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    nbr = _both_ways(edges)
-    m = nbr.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    out = nbr.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias(A),
-                                                                  F.col("m").alias(B))
-    return out.where(F.col(A) != F.col(B)).distinct()
+def _star(edges: DataFrame, larger: bool) -> DataFrame:
+    """Move edges to the smallest neighbour: those to larger nodes, or to smaller ones."""
+    down = edges.select(F.col(A).alias("u"), F.col(B).alias("v"))
+    up = edges.select(F.col(B).alias("u"), F.col(A).alias("v"))
+    if larger:
+        least = down.unionByName(up).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        moved = up.join(least, "u").select(F.col("v").alias(A), F.col("m").alias(B))
+    else:
+        least = down.groupBy("u").agg(F.min("v").alias("m"))
+        moved = down.join(least, "u").select(F.col("v").alias(A), F.col("m").alias(B)).unionByName(
+            least.select(F.col("u").alias(A), F.col("m").alias(B))
+        )
+    return moved.where(F.col(A) != F.col(B)).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    nbr = _both_ways(edges).where(F.col("v") < F.col("u"))
-    m = nbr.groupBy("u").agg(F.min("v").alias("m"))
-    out = nbr.join(m, "u").select(F.col("v").alias(A), F.col("m").alias(B)).unionByName(
-        m.select(F.col("u").alias(A), F.col("m").alias(B))
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every node is either a centre or a leaf of exactly one centre."""
+    ends = edges.select(F.col(A).alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col(B).alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
     )
-    return out.where(F.col(A) != F.col(B)).distinct()
-
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where(F.col("up") + F.col("down") > 1).where(F.col("up") > 0).isEmpty()
 
-def _canonical(edges: DataFrame) -> DataFrame:
-    """Each undirected edge once, larger end first, no self-loops."""
-    return edges.select(F.greatest(A, B).alias(A), F.least(A, B).alias(B)).where(
-        F.col(A) != F.col(B)
-    ).distinct()
 
-
-def _differ(old: DataFrame, new: DataFrame) -> bool:
-    """Whether two distinct edge sets differ: one full outer join."""
-    o = old.withColumn("_old", F.lit(True))
-    n = new.withColumn("_new", F.lit(True))
-    gap = o.join(n, [A, B], "full_outer").where(F.col("_old").isNull() | F.col("_new").isNull())
-    return gap.limit(1).count() > 0
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node of each node's component.
 
     ``edges`` has columns ``a`` and ``b`` of one orderable type.  Nodes that
     appear in no edge are not returned; callers add them as their own
-    component.
+    component.  Runs until nothing is left to move, however long the chains.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    current = _canonical(edges).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _canonical(_small_star(_large_star(current))).checkpoint()
-        changed = _differ(current, nxt)
-        current = nxt
-        if not changed:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    current = materialize(
+        edges.select(F.greatest(A, B).alias(A), F.least(A, B).alias(B))
+        .where(F.col(A) != F.col(B))
+        .distinct()
+    )
+    while not _is_star_forest(current):
+        current = materialize(_star(_star(current, larger=True), larger=False))
     centers = current.select(F.col(B).alias("node"), F.col(B).alias("component")).distinct()
-    members = current.select(F.col(A).alias("node"), F.col(B).alias("component"))
-    return members.unionByName(centers)
+    return current.select(F.col(A).alias("node"), F.col(B).alias("component")).unionByName(centers)

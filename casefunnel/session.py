@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
@@ -23,20 +21,14 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting must name shared storage.  Only a local-mode
-    session without the setting gets a fresh private folder.
+    A session without the setting checkpoints below its warehouse, the other
+    folder that all executors share.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if value:
-        return value
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-    value = tempfile.mkdtemp(prefix="casefunnel-checkpoint-")
-    spark.conf.set("spark.checkpoint.dir", value)
-    spark.sparkContext.setCheckpointDir(value)
+        value = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/.checkpoints"
+        context.setCheckpointDir(value)
     return value
 
 
