@@ -85,13 +85,15 @@ def word_starts(data: np.ndarray, bounds: np.ndarray, gap: np.ndarray) -> tuple[
     return starts, np.searchsorted(starts, bounds)
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash per white-space separated word with A-Z lower-cased, and words before each text."""
-    starts, before = word_starts(data, bounds, WHITE_SPACE)
+def word_hashes(
+    data: np.ndarray, bounds: np.ndarray, gap: np.ndarray = WHITE_SPACE
+) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash per word with A-Z lower-cased, and words before each text."""
+    starts, before = word_starts(data, bounds, gap)
     if not len(starts):
         return np.empty(0, np.uint64), before
     power, inverse = _power_tables(len(data))
-    values = np.where(WHITE_SPACE, np.uint64(0), BYTE_VALUES[LOWER])[data]
+    values = np.where(gap, np.uint64(0), BYTE_VALUES[LOWER])[data]
     values *= power[: len(data)]
     return mix(np.add.reduceat(values, starts) * inverse[starts]), before
 
