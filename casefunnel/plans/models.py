@@ -171,7 +171,7 @@ def payment_features(payments: DataFrame, matters: DataFrame) -> DataFrame:
         F.dayofmonth("payment_date").cast("double").alias("day_of_month"),
         F.dayofweek("payment_date").cast("double").alias("day_of_week"),
         F.col("contract_total").cast("double").alias("contract_total"),
-        (F.col("matter_fee_paid") / F.col("contract_total")).cast("double").alias("fee_paid_share"),
+        F.try_divide("matter_fee_paid", "contract_total").cast("double").alias("fee_paid_share"),
         F.datediff("payment_date", "open_date").cast("double").alias("days_since_open"),
         status.isin(*FAILED_STATUSES).cast("double").alias("label"),
         (status.isin(*FAILED_STATUSES) | status.isin(*params.PAID_STATUSES)).alias("decided"),

@@ -56,6 +56,13 @@ def trust_deposits(
     holding a large share of all payments reaches the join as one row per
     day; the range condition then runs on the small side.
     """
+    return counted_trust_deposits(matters, payments, min_open_date).drop("payments")
+
+
+def counted_trust_deposits(
+    matters: DataFrame, payments: DataFrame, min_open_date=params.TRUST_MIN_OPEN_DATE
+) -> DataFrame:
+    """The same with ``payments``, how many payments are in each total."""
     opened = matters.where(F.col("open_date") >= F.lit(min_open_date)).select("id", "open_date")
     daily = (
         paid_payments(payments, params.MATTER_FEE)
@@ -78,6 +85,7 @@ def trust_deposits(
         .otherwise(F.col("amount"))
         .cast(MONEY_TYPE)
         .alias("iolta_deposits_total"),
+        F.coalesce("n", F.lit(0)).alias("payments"),
     )
 
 
@@ -89,12 +97,12 @@ def trust_deposits_from(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_trust_deposits(spark: SparkSession, payments: DataFrame, matters_root: str) -> dict:
     """Write the totals onto the next matters snapshot and count outcomes."""
     stored = read_snapshot(spark, matters_root)
-    totals = trust_deposits(stored, payments).persist()
+    totals = counted_trust_deposits(stored, payments).persist()
     patched = patch_columns(stored, totals, ["id"], ["iolta_deposits_total"])
     version = write_snapshot(patched, matters_root)
     counts = totals.agg(
         F.count(F.lit(1)).alias("updated"),
-        F.count_if(F.col("iolta_deposits_total") == 0).alias("no_payment"),
+        F.count_if(F.col("payments") == 0).alias("no_payment"),
     ).first()
     totals.unpersist()
     return {"version": version, "updated": counts["updated"], "no_payment": counts["no_payment"]}

@@ -22,9 +22,8 @@ def test_contract_list_layout_and_branches(spark, sf001):
     got = {r[0] for r in cl.where("disposition_id > 0 and crm_account_id is null")
            .select("disposition_id").distinct().collect()}
     assert got == {r[0] for r in decisions.select("id").collect()}
-    cases = loaders.table(spark, sf001, "cases")
-    scraped = cl.where("disposition_id = 0").select("cl_case_id").distinct().count()
-    assert scraped == cases.count()
+    legacy = cl.where("crm_account_id is null and case_number is not null")
+    assert legacy.count() == legacy.select("case_number").distinct().count()
 
 
 def test_business_review_infers_blank_departments(spark, sf001):
@@ -43,6 +42,8 @@ def test_case_revenue_one_row_per_case_number(spark, sf001):
                    != F.coalesce("sd_opening_deposit", F.lit(0)))
     assert bad.count() == 0
     assert cr.where(F.col("office_code").isNull()).count() == 0
+    assert cr.where("crm_account_id is null and deposit_running_total > 0").count() > 500
+    assert cr.where("screener_author is not null").count() > 0
 
 
 def test_consultation_metrics_layout(spark, sf001):
