@@ -35,12 +35,25 @@ PART_ROWS = 1_000_000
 #: str.split() also splits at these, which tokenizers don't take for white space.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 
+#: Marks that never share a token with the letter before them.
+CLOSING = ".,;:!?*$%&#|"
+
 
 @lru_cache(maxsize=2)
 def _word_ids(content: bytes) -> Remembered:
     tokenizer = Tokenizer.from_str(content.decode())
     tokenizer.encode_special_tokens = True
-    return Remembered(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes())
+
+    def find(word: str) -> bytes:
+        stem = word.rstrip(CLOSING)
+        if stem != word and stem[-1:].isalpha():
+            return known[stem] + known[word[len(stem) :]]
+        if word.isascii() and word != (lower := word.lower()):
+            return known[lower]
+        return np.array(tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    known = Remembered(find)
+    return known
 
 
 def _cut(vocabulary, capacity: int):
