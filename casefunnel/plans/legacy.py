@@ -8,7 +8,7 @@ billing reaches each join as a handful of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -49,6 +49,13 @@ def completed_totals(billing: DataFrame) -> DataFrame:
     return completed_billing(billing).groupBy("case_id").agg(F.sum("amount").alias("paid"))
 
 
+def case_ledger(billing: DataFrame) -> DataFrame:
+    """(case_id, paid, first_paid_on): completed amounts, and the first payment of any status."""
+    completed = F.when(F.col("payment_status") == COMPLETED, to_money("amount"))
+    return billing.groupBy("case_id").agg(
+        F.sum(completed).alias("paid"), F.min("paid_on").alias("first_paid_on"))
+
+
 def case_completed_billing(cases: DataFrame, billing: DataFrame) -> DataFrame:
     """Completed billing per scraped case; 0 when there is none."""
     totals = completed_totals(billing)
@@ -239,34 +246,37 @@ def contract_decisions(decisions: DataFrame) -> DataFrame:
     return decisions.where(F.col("status_id").isin(*params.CONTRACT_STATUS_IDS))
 
 
-def allocate_bundle_by_suffix(decisions: DataFrame, case_numbers: DataFrame) -> DataFrame:
-    """Count a bundle's money once, on the case number ending in ``-1``.
+def suffix_share(amount, case_number) -> Column:
+    """What one case number of a contract carries of an amount.
 
-    Other case numbers of an unbundled contract carry the price in all three
-    fields; bundled, unknown or missing ones carry 0.
+    The number ending in ``-1`` carries it all.  Other numbers of an unbundled
+    contract carry the price; bundled, unknown or missing ones carry 0.
     """
-    j = contract_decisions(decisions).join(
-        case_numbers.select("contract_id", "case_number"),
-        contract_decisions(decisions)["id"] == case_numbers["contract_id"],
-        "left",
+    unbundled = case_number.isNotNull() & (F.col("bundle_case_contract") == F.lit(False))
+    return (
+        F.when(case_number.endswith("-1"), F.col(amount))
+        .when(unbundled, F.col("contract_price"))
+        .otherwise(zero())
+        .cast(MONEY_TYPE)
     )
-    first = F.col("case_number").endswith("-1")
-    unbundled = F.col("case_number").isNotNull() & (F.col("bundle_case_contract") == F.lit(False))
 
-    def rule(own):
-        return (
-            F.when(first, F.col(own))
-            .when(unbundled, F.col("contract_price"))
-            .otherwise(zero())
-            .cast(MONEY_TYPE)
-        )
 
-    return j.select(
+def ordinal_share(amount, client_count) -> Column:
+    """An amount for a contract's first client (ordinal 1 or NULL), 0 for the others."""
+    secondary = client_count.isNotNull() & (client_count != 1)
+    return F.when(secondary, zero()).otherwise(F.col(amount)).cast(MONEY_TYPE)
+
+
+def allocate_bundle_by_suffix(decisions: DataFrame, case_numbers: DataFrame) -> DataFrame:
+    """Each case number of a contract with its share of the contract's money."""
+    numbers = case_numbers.select(F.col("contract_id").alias("id"), "case_number")
+    number = F.col("case_number")
+    return contract_decisions(decisions).join(numbers, "id", "left").select(
         F.col("id").alias("decision_id"),
         "case_number",
-        rule("contract_price").alias("price"),
-        rule("down_payment_amount").alias("opening_deposit"),
-        rule("down_payment_received").alias("initial_payment"),
+        suffix_share("contract_price", number).alias("price"),
+        suffix_share("down_payment_amount", number).alias("opening_deposit"),
+        suffix_share("down_payment_received", number).alias("initial_payment"),
     )
 
 
@@ -276,17 +286,11 @@ def allocate_bundle_by_suffix_from(spark: SparkSession, d: str) -> DataFrame:
 
 def allocate_bundle_by_ordinal(decisions: DataFrame, case_numbers: DataFrame) -> DataFrame:
     """Zero price and down payment unless the client ordinal is 1 or NULL."""
-    j = decisions.join(case_numbers, decisions["id"] == case_numbers["contract_id"], "inner")
-    secondary = F.col("case_number_client_count").isNotNull() & (
-        F.col("case_number_client_count") != 1
-    )
-    return j.select(
+    count = F.col("case_number_client_count")
+    return decisions.join(case_numbers, decisions["id"] == case_numbers["contract_id"]).select(
         F.col("id").alias("decision_id"),
         "case_number",
-        F.when(secondary, zero()).otherwise(F.col("contract_price")).cast(MONEY_TYPE)
-        .alias("contract_price"),
-        F.when(secondary, zero()).otherwise(F.col("down_payment_amount")).cast(MONEY_TYPE)
-        .alias("down_payment_amount"),
+        *[ordinal_share(c, count).alias(c) for c in ("contract_price", "down_payment_amount")],
     )
 
 
@@ -372,23 +376,28 @@ def staff_names(staff: DataFrame) -> DataFrame:
     return staff.select("id", full_name("f_name", "l_name").alias("name"))
 
 
-def resolve_decision_roles(decisions: DataFrame, staff: DataFrame) -> DataFrame:
-    """Consultant, contract author and contract caller names per decision.
+def name_staff(df: DataFrame, staff: DataFrame, roles: dict[str, str], key: str = "id") -> DataFrame:
+    """Add a column of full names per role, found by the staff ``key`` that another column holds.
 
-    The staff table is small and fixed in size; Spark broadcasts it by its
-    measured size and falls back to a shuffle join if it ever grows.
+    Where staff share a key the lowest id counts.  The staff table is small and fixed in
+    size; Spark broadcasts it by its measured size and falls back to a shuffle join if it
+    ever grows.
     """
-    names = staff_names(staff)
-    out = decisions.select(
-        F.col("id").alias("decision_id"), "consulted_by_id", "contract_coordinator_author",
-        "contract_coordinator_calls_assigned",
-    )
-    for role, col in (("consultant", "consulted_by_id"),
-                      ("author", "contract_coordinator_author"),
-                      ("caller", "contract_coordinator_calls_assigned")):
-        n = names.select(F.col("id").alias(col), F.col("name").alias(role))
-        out = out.join(n, col, "left")
-    return out.select("decision_id", "consultant", "author", "caller")
+    name = full_name("f_name", "l_name")
+    names = staff.groupBy(F.col(key).alias("_staff")).agg(F.min_by(F.struct(name.alias("name")), "id").alias("_found"))
+    for role, holder in roles.items():
+        df = df.join(names, F.col(holder) == F.col("_staff"), "left").withColumn(role, F.col("_found.name"))
+        df = df.drop("_staff", "_found")
+    return df
+
+
+def resolve_decision_roles(decisions: DataFrame, staff: DataFrame) -> DataFrame:
+    """Consultant, contract author and contract caller names per decision."""
+    roles = {
+        "consultant": "consulted_by_id", "author": "contract_coordinator_author",
+        "caller": "contract_coordinator_calls_assigned",
+    }
+    return name_staff(decisions, staff, roles).select(F.col("id").alias("decision_id"), *roles)
 
 
 def resolve_decision_roles_from(spark: SparkSession, d: str) -> DataFrame:

@@ -1,9 +1,11 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from casefunnel.plans import loaders, reports
+from casefunnel import params, schemas
+from casefunnel.plans import consultations, contracts, loaders, revenue
 from casefunnel.plans.sync import sync_intakes, sync_matters
 
 
@@ -12,8 +14,8 @@ def _types(df):
 
 
 def test_contract_list_layout_and_branches(spark, sf001):
-    cl = reports.contract_list_from(spark, sf001)
-    assert _types(cl) == [(n, t.replace("bigint", "bigint")) for n, t in reports.CONTRACT_COLUMNS]
+    cl = contracts.contract_list_from(spark, sf001)
+    assert _types(cl) == contracts.CONTRACT_COLUMNS
     assert cl.count() == cl.distinct().count()
     matters = sync_matters(loaders.matters(spark, sf001))
     crm = cl.where(F.col("crm_account_id").isNotNull())
@@ -27,16 +29,16 @@ def test_contract_list_layout_and_branches(spark, sf001):
 
 
 def test_business_review_infers_blank_departments(spark, sf001):
-    br = reports.business_review_from(spark, sf001)
-    assert _types(br) == [(n, t) for n, t in reports.CONTRACT_COLUMNS]
+    br = contracts.business_review_from(spark, sf001)
+    assert _types(br) == [(n, t) for n, t in contracts.CONTRACT_COLUMNS]
     assert br.where(F.col("department") == "").count() == 0
-    cl = reports.contract_list_from(spark, sf001).where(F.col("crm_account_id").isNotNull())
+    cl = contracts.contract_list_from(spark, sf001).where(F.col("crm_account_id").isNotNull())
     assert br.count() == cl.count()
 
 
 def test_case_revenue_one_row_per_case_number(spark, sf001):
-    cr = reports.case_revenue_from(spark, sf001)
-    assert cr.columns == reports.REVENUE_COLUMNS and len(cr.columns) == 46
+    cr = revenue.case_revenue_from(spark, sf001)
+    assert cr.columns == revenue.REVENUE_COLUMNS and len(cr.columns) == 46
     assert cr.count() == cr.select("case_number").distinct().count()
     bad = cr.where(F.col("deposit_running_total") + F.col("remaining_balance")
                    != F.coalesce("sd_opening_deposit", F.lit(0)))
@@ -47,8 +49,8 @@ def test_case_revenue_one_row_per_case_number(spark, sf001):
 
 
 def test_consultation_metrics_layout(spark, sf001):
-    cm = reports.consultation_metrics_from(spark, sf001)
-    assert [n for n, _ in reports.METRIC_COLUMNS] == cm.columns and len(cm.columns) == 34
+    cm = consultations.consultation_metrics_from(spark, sf001)
+    assert [n for n, _ in consultations.METRIC_COLUMNS] == cm.columns and len(cm.columns) == 34
     n_intakes = sync_intakes(loaders.intakes(spark, sf001)).count()
     crm_ids = cm.where(F.col("id").startswith("a1N")).select("id").distinct().count()
     assert crm_ids == n_intakes
@@ -78,7 +80,7 @@ def test_latest_decision_outside_period_drops_the_form(spark):
     cases = spark.createDataFrame([(5, "77-1-", dt.datetime(2024, 6, 2))],
                                   "id long, case_number_identifier string, created_at timestamp_ntz")
     billing = spark.createDataFrame([(5, 30.0, "COMPLETED")], "case_id long, amount double, payment_status string")
-    rows = reports.legacy_consultations(dec, subs, scr, staff, cn, cases, billing).collect()
+    rows = consultations.legacy_consultations(dec, subs, scr, staff, cn, cases, billing).collect()
     assert [r["id"] for r in rows] == ["3"]
     assert rows[0]["consulta_status"] == "Converted to contract"
     assert rows[0]["down_payment_received"] is None or rows[0]["down_payment_received"] == Decimal("0")
@@ -101,7 +103,7 @@ def test_strategist_by_either_id_matches_the_or_join(spark):
         ],
         "rid string, lm_strategy_specialist string, sd_consulted_by_id bigint",
     )
-    got = reports.strategist_by_either_id(rows, staff)
+    got = revenue.strategist_by_either_id(rows, staff)
     st = staff.select(F.col("id").alias("sid"), F.col("crm_user_id").alias("scrm"),
                       F.col("work_email").alias("strategy_specialist_email"))
     expected = rows.join(
@@ -112,3 +114,101 @@ def test_strategist_by_either_id_matches_the_or_join(spark):
     assert got.columns == expected.columns
     assert sorted(got.collect(), key=str) == sorted(expected.collect(), key=str)
     assert got.count() == 10
+
+
+def _rows(spark, schema, *rows):
+    """Made-up records; columns that a record doesn't name are NULL."""
+    return spark.createDataFrame([{f.name: row.get(f.name) for f in schema} for row in rows], schema)
+
+
+@pytest.fixture(scope="module")
+def office(spark, sf001):
+    """A made-up practice: two clients of the legacy system and three of the CRM."""
+    def made(name, *rows):
+        return _rows(spark, loaders.table(spark, sf001, name).schema, *rows)
+
+    day = dt.datetime(2024, 3, 5, 10)
+    money = Decimal("1000.00")
+    return {
+        "staff": made(
+            "staff", {"id": 1, "crm_user_id": "U1", "f_name": "Ada", "l_name": "Long", "work_email": "Ada@firm.example"},
+            {"id": 2, "f_name": "Bo", "l_name": "Short", "work_email": "bo@firm.example"}),
+        "submissions": made(
+            "submissions", {"id": 10, "first_name": "C", "last_name": "D", "phone_number": "3125550101", "zip_code": "60601"},
+            {"id": 11, "crm_intake_id": "a1N000000000001", "phone_number": "0000000000", "zip_code": "99999"},
+            {"id": 12, "phone_number": "0000000000"}),
+        "screenings": made(
+            "screenings", {"id": 1, "submission_id": 10, "intake_result_id": 1, "screener_owner": "X Y", "time_stamp": day},
+            {"id": 2, "submission_id": 10, "intake_result_id": 1, "screener_owner": " BO@firm.example", "time_stamp": day}),
+        "decisions": made(
+            "decisions", {"id": 5, "submission_id": 10, "status_id": 6, "contract_price": money, "consulted_by_id": 1,
+                          "down_payment_amount": Decimal(300), "down_payment_received": Decimal(200),
+                          "bundle_case_contract": True}),
+        "case_numbers": made("case_numbers", {"contract_id": 5, "case_number": "77-1"}, {"contract_id": 5, "case_number": "77-2"}),
+        "cases": made(
+            "cases", {"id": 70, "case_number_identifier": "77-1-", "created_at": day, "contract_total": "$9", "case_status": "OPEN"},
+            {"id": 71, "case_number_identifier": "88-1", "created_at": day, "contract_total": "$1,500.00"}),
+        "billing": made(
+            "billing", {"case_id": 70, "amount": 120.0, "payment_status": "COMPLETED", "paid_on": day, "created_at": day},
+            {"case_id": 70, "amount": 50.0, "payment_status": "FAILED", "paid_on": day, "created_at": day}),
+        "office_zips": made("office_zips", {"zip_code": "60601", "office_code": "SAT"}),
+        "matters": _rows(
+            spark, schemas.MATTERS,
+            {"id": "M1", "intake_id": "a1N000000000001AAA", "display_name": "M - 1", "client_phone_number": "3125550101"},
+            {"id": "M2", "display_name": "M - 2", "client_phone_number": "0000000000"},
+            {"id": "M3", "display_name": "M - 3", "client_phone_number": "3125550101", "strategy_specialist": "U1"}),
+        "intakes": _rows(
+            spark, schemas.INTAKES,
+            {"id": "a1N000000000001AAA", "matter_id": "M1", "client_billing_postal_code": "60601-1234",
+             "strategy_specialist_email": " ADA@firm.example "}),
+    }
+
+
+def _gathered(office):
+    legacy = contracts.legacy_contracts(*[office[t] for t in (
+        "decisions", "submissions", "screenings", "staff", "case_numbers", "cases", "billing")])
+    crm = contracts.crm_contracts(*[office[t] for t in (
+        "matters", "submissions", "screenings", "decisions", "staff", "intakes")])
+    return legacy, crm
+
+
+def test_a_contract_is_listed_once_with_its_decisions_money(office):
+    rows = contracts.contract_list(*_gathered(office)).where("crm_account_id is null").collect()
+    prices = {r["case_number"]: (r["sd_contract_total_price"], r["sd_opening_deposit"], r["is_signed"]) for r in rows}
+    assert len(rows) == 3 and prices == {
+        "77-1": (Decimal(1000), Decimal(300), True),
+        "77-2": (Decimal(0), Decimal(0), False),     # a bundle's money counts once
+        "88-1": (Decimal(1500), None, None),         # only a scraped case tells of it
+    }
+
+
+def test_matters_link_by_intake_then_by_a_usable_phone(office):
+    rows = contracts.contract_list(*_gathered(office)).where("crm_account_id is not null").collect()
+    assert {r["crm_account_id"]: r["submission_id"] for r in rows} == {"M1": 11, "M2": None, "M3": 10}
+    assert {r["crm_account_id"]: r["sd_strategy_specialist"] for r in rows} == {"M1": None, "M2": None, "M3": "Ada Long"}
+
+
+def test_revenue_of_a_case_and_the_people_around_it(office):
+    legacy, crm = _gathered(office)
+    found = revenue.case_revenue(legacy, crm, *[office[t] for t in ("cases", "billing", "staff", "office_zips")])
+    rows = {r["case_number"]: r for r in found.collect()}
+    case = rows["77-1"]
+    assert (case["deposit_running_total"], case["remaining_balance"]) == (Decimal(120), Decimal(180))
+    assert case["screener_author"] == "Bo Short" and case["strategy_specialist_email"] == "Ada@firm.example"
+    assert rows["M - 1"]["office_code"] == "SAT"  # the client's own zip, not the form's
+    assert rows["M - 2"]["office_code"] == params.VIRTUAL_OFFICE
+    assert len(rows) == 6
+
+
+def test_the_strategist_is_found_by_email_in_any_case(office):
+    found = consultations.crm_consultations(*[office[t] for t in (
+        "intakes", "matters", "submissions", "screenings", "decisions", "staff")]).collect()
+    assert [(r["strategist_id"], r["submission_id"]) for r in found] == [(1, 11)]
+
+
+def test_stage_times_follow_the_highest_id(spark):
+    early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    calls = spark.createDataFrame([(1, 7, late), (2, 7, early), (3, 8, None)], "id long, submission_id long, time_stamp timestamp_ntz")
+    made = spark.createDataFrame([(9, 7, late)], "id long, submission_id long, timestamp timestamp_ntz")
+    found = consultations.stage_times(calls, made).orderBy("submission_id").collect()
+    assert [tuple(r) for r in found] == [(7, early, None, late), (8, None, None, None)]
