@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 def attach(
@@ -21,6 +22,6 @@ def attach(
     return df.join(right, key == F.col("_key"), "left").drop("_key")
 
 
-def conform(df: DataFrame, values: dict[str, Column], layout: list[tuple[str, str]]) -> DataFrame:
+def conform(df: DataFrame, values: dict[str, Column], layout: list[tuple[str, str | DataType]]) -> DataFrame:
     """Select a layout of (name, type); columns without a value become typed NULLs."""
     return df.select(*[values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in layout])

@@ -36,6 +36,7 @@ from casefunnel.plans.sync import (
 )
 from casefunnel.schemas import INTAKE_COLUMNS, INTAKE_FIRST_LOADED, MATTER_SYNC_COLUMNS
 from casefunnel.session import checkpoint_dir
+from casefunnel.sources.crm import dedupe
 from casefunnel.sources.snapshots import hadoop_fs
 
 POSITION = "position"
@@ -171,11 +172,11 @@ def scratch_root(spark: SparkSession, name: str) -> str:
 
 def resume_matter_sync_from(spark: SparkSession, d: str) -> DataFrame:
     root = scratch_root(spark, "resume-matters")
-    MATTERS.run(spark, loaders.matters(spark, d), root)
+    MATTERS.run(spark, dedupe(loaders.matters(spark, d)), root)
     return MATTERS.table(spark, root).select(*MATTER_SYNC_COLUMNS)
 
 
 def resume_intake_sync_from(spark: SparkSession, d: str) -> DataFrame:
     root = scratch_root(spark, "resume-intakes")
-    INTAKES.run(spark, loaders.intakes(spark, d), root)
+    INTAKES.run(spark, dedupe(loaders.intakes(spark, d)), root)
     return INTAKES.table(spark, root).select(*INTAKE_COLUMNS)

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casefunnel import params
 from casefunnel.functions.columns import icontains_any, in_lower, ntz_lit
 from casefunnel.operators.dedup import latest_extract
+from casefunnel.operators.layout import conform
 from casefunnel.operators.merge import quarantine, upsert
 from casefunnel.plans import loaders
 from casefunnel.plans.reference_sql import SYNCED_INTAKES, SYNCED_MATTERS, instant, with_
@@ -124,16 +126,21 @@ def empty_matters(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], MATTERS)
 
 
-def merge_matters(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def first_table(batch: DataFrame, schema: StructType) -> DataFrame:
+    """A batch as a table of its own; columns that other jobs fill are NULL."""
+    return conform(batch, {c: F.col(c) for c in batch.columns}, [(f.name, f.dataType) for f in schema])
+
+
+def merge_matters(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Next matters snapshot: batch columns overwrite, others are kept."""
+    if stored is None:
+        return first_table(batch, MATTERS)
     return upsert(stored, batch.drop("extracted_at"), ["id"])
 
 
 def sync_matters(landed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The matters table after syncing ``landed`` into ``stored``."""
-    batch, _ = matter_batch(landed)
-    stored = stored if stored is not None else empty_matters(landed.sparkSession)
-    return merge_matters(stored, batch)
+    return merge_matters(stored, matter_batch(landed)[0])
 
 
 def sync_matters_from(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +155,7 @@ def run_matter_sync(
     stored = read_snapshot(spark, table_root)
     batch, rejected = matter_batch(landed)
     batch = batch.persist()
-    merged = merge_matters(stored if stored is not None else empty_matters(spark), batch)
+    merged = merge_matters(stored, batch)
     version = write_snapshot(merged, table_root)
     write_snapshot(rejected, quarantine_root, version)
     counts = {"version": version, "loaded": batch.count(), "rejected": rejected.count()}
@@ -262,8 +269,10 @@ def empty_intakes(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], INTAKES)
 
 
-def merge_intakes(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def merge_intakes(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Next intakes snapshot; first-loaded columns are frozen."""
+    if stored is None:
+        return first_table(batch, INTAKES)
     return upsert(
         stored, batch.drop("first_extracted_at", "last_extracted_at"), ["id"],
         frozen=INTAKE_FIRST_LOADED,
@@ -272,7 +281,6 @@ def merge_intakes(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def sync_intakes(landed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The intakes table after syncing ``landed`` into ``stored``."""
-    stored = stored if stored is not None else empty_intakes(landed.sparkSession)
     return merge_intakes(stored, intake_batch(landed))
 
 
@@ -289,7 +297,7 @@ def run_intake_sync(spark: SparkSession, landed: DataFrame, table_root: str) ->
         batch.unpersist()
         return {"version": None, "loaded": 0}
     stored = read_snapshot(spark, table_root)
-    merged = merge_intakes(stored if stored is not None else empty_intakes(spark), batch)
+    merged = merge_intakes(stored, batch)
     version = write_snapshot(merged, table_root)
     batch.unpersist()
     return {"version": version, "loaded": loaded}
