@@ -97,10 +97,6 @@ def id15(c) -> Column:
     return F.substring(col_(c), 1, 15)
 
 
-def blank_to_null(c) -> Column:
-    return F.nullif(col_(c), F.lit(""))
-
-
 def age_years(dob, as_of) -> Column:
     """Whole years completed from ``dob`` to ``as_of``.
 

@@ -37,15 +37,3 @@ def latest_extract(df: DataFrame, key: str = "id", at: str = "extracted_at") ->
     Rows tied on the extract time are landed copies, so any one is exact.
     """
     return first_per_key(df, [key], [F.col(at).desc_nulls_last()])
-
-
-def group_extremes(df: DataFrame, keys: Sequence[str], mins=(), maxs=()) -> DataFrame:
-    """Independent minimum and maximum per column and key."""
-    aggs = [F.min(c).alias(f"min_{c}") for c in mins]
-    aggs += [F.max(c).alias(f"max_{c}") for c in maxs]
-    return df.groupBy(*keys).agg(*aggs)
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Whole-row distinct, as SQL ``UNION`` does."""
-    return df.distinct()

@@ -111,8 +111,3 @@ def quarantine(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> tuple[Data
     good = tagged.where(F.col("reject_reason").isNull()).drop("reject_reason")
     bad = tagged.where(F.col("reject_reason").isNotNull())
     return good, bad
-
-
-def run_summary(df: DataFrame, counts: dict[str, Column]) -> DataFrame:
-    """One row of conditional counts over a job's outcome rows."""
-    return df.agg(*[F.count_if(cond).cast("long").alias(name) for name, cond in counts.items()])

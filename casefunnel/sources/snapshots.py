@@ -70,9 +70,3 @@ def read_snapshot(
         if version is None:
             return None
     return spark.read.parquet(version_path(root, version))
-
-
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Name a result so that SQL users and later jobs can build on it."""
-    df.createOrReplaceTempView(name)
-    return df

@@ -42,42 +42,3 @@ def read_crm_export(
     if fmt == "json":
         return reader.option("mode", "PERMISSIVE").json(path)
     return reader.format(fmt).load(path)
-
-
-def scan_table(
-    spark: SparkSession,
-    tables_dir: str,
-    name: str,
-    columns: list[str] | None = None,
-    where=None,
-) -> DataFrame:
-    """Chosen columns and rows of a table; both reach the Parquet scan."""
-    df = read_table(spark, tables_dir, name)
-    if where is not None:
-        df = df.where(where)
-    if columns:
-        df = df.select(*columns)
-    return df
-
-
-def read_jdbc(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    partition_column: str,
-    lower_bound: int,
-    upper_bound: int,
-    num_partitions: int,
-    properties: dict | None = None,
-) -> DataFrame:
-    """Partitioned JDBC read of a database table, for live sources."""
-    configure(spark)
-    return spark.read.jdbc(
-        url,
-        table,
-        column=partition_column,
-        lowerBound=lower_bound,
-        upperBound=upper_bound,
-        numPartitions=num_partitions,
-        properties=properties or {},
-    )

@@ -2,8 +2,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from casefunnel import schemas
 from casefunnel.plans import loaders, patches, payments, sync
+from casefunnel.sources import crm
 from casefunnel.sources.snapshots import committed_versions, read_snapshot, write_snapshot
+from casefunnel.sources.tables import read_crm_export, read_table
 from tests.oracle import spark_rows
 
 
@@ -69,3 +72,11 @@ def test_landing_writes_table_and_quarantine_as_one_version(spark, sf0001, scrat
     rejected = read_snapshot(spark, q, out["version"])
     assert typed.count() + rejected.count() == raw.select("id", "extracted_at").distinct().count()
     assert rejected.where(F.col("reason") == "missing created_date").count() == rejected.count()
+
+
+def test_payments_landed_as_json_lines_equal_the_parquet_export(spark, sf0001, scratch_dir):
+    raw = read_table(spark, sf0001, "crm_payments")
+    lines = os.path.join(scratch_dir, "payments")
+    raw.write.json(lines)
+    landed = read_crm_export(spark, lines, schemas.CRM_PAYMENTS_RAW)
+    _same(crm.type_payments(landed), crm.type_payments(raw))
