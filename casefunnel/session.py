@@ -35,9 +35,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and read it back.
 
-    Reports reuse the synced tables in several branches; materializing them
-    once keeps plans short and lets a lost executor recover from the
-    written copy instead of recomputing the sync.
+    For tables that several later steps read: plans stay short, and after a
+    lost executor Spark reads the written copy instead of recomputing it.
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
