@@ -95,4 +95,4 @@ CRM_INTAKE_URL = "https://crm.example.invalid/r/Intake/"
 CRM_URL_SUFFIX = "/view"
 
 # Legacy contracts: the consulting attorney code of family cases.
-FAMILY_ATTORNEY_CODE = "VA"
+FAMILY_ATTORNEY_CODE = "FA"

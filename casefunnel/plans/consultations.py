@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casefunnel import params
@@ -192,7 +192,69 @@ def consultation_metrics(
 
 
 def consultation_metrics_from(spark: SparkSession, d: str) -> DataFrame:
-    names = ("decisions", "submissions", "screenings", "staff", "case_numbers", "cases", "billing")
+    names = ("decisions", "submissions", "screenings", "staff", "case_numbers", "cases", "billing", "reviews")
     tables = {name: loaders.table(spark, d, name) for name in names}
     return consultation_metrics(
         **tables, intakes=sync_intakes(loaders.intakes(spark, d)), matters=load_matters_with_trust(spark, d))
+
+
+# ---------------------------------------------------------------- waiting times
+
+
+def consultation_turnaround(
+    submissions: DataFrame, screenings: DataFrame, reviews: DataFrame, decisions: DataFrame, staff: DataFrame
+) -> DataFrame:
+    """Mean hours from a web form to its screening, review and decision, per month and screener.
+
+    Each stage is a form's row with the highest id.  Back-dated stages count as negative
+    waits; a form counts even if it never reached a stage.
+    """
+    df = submissions.select("id", F.coalesce("initial_submission_date", "form_filled_date").alias("asked"))
+    stages = {"screening": (screenings, "time_stamp"), "review": (reviews, "timestamp"),
+              "decision": (decisions, "timestamp")}
+    for stage, (rows, _) in stages.items():
+        last = latest_per_key(rows.where(F.col("submission_id").isNotNull()), "submission_id", "id")
+        df = attach(df, stage, last, F.col("id"), "submission_id")
+    names = staff.groupBy(normalize_email("work_email").alias("email")).agg(
+        F.min_by(F.struct(full_name("f_name", "l_name").alias("name")), "id").alias("person"))
+    owner = F.col("screening.screener_owner")
+    df = attach(df, "known", names, normalize_email(owner), "email")
+
+    def micros(c) -> Column:
+        return F.unix_micros(F.col(c).cast("timestamp"))
+
+    waits = {f"hours_to_{stage}": micros(f"{stage}.{at}") - micros("asked") for stage, (_, at) in stages.items()}
+    return df.groupBy(
+        F.trunc("asked", "month").alias("month"), F.coalesce("known.person.name", owner).alias("screener"),
+    ).agg(F.count(F.lit(1)).alias("forms"), *[(F.avg(wait) / 3_600_000_000).alias(name) for name, wait in waits.items()])
+
+
+def consultation_turnaround_from(spark: SparkSession, d: str) -> DataFrame:
+    names = ("submissions", "screenings", "reviews", "decisions", "staff")
+    return consultation_turnaround(*[loaders.table(spark, d, name) for name in names])
+
+
+def _last_stage(table: str, at: str) -> str:
+    return f"""(SELECT *, {at} AS at FROM {table}
+    QUALIFY row_number() OVER (PARTITION BY submission_id ORDER BY id DESC) = 1)"""
+
+
+def _mean_hours(stage: str) -> str:
+    return f"avg(epoch_us({stage}.at) - epoch_us(f.asked)) / 3600000000 AS hours_to_{stage}"
+
+
+CONSULTATION_TURNAROUND_SQL = f"""
+WITH f AS (SELECT id, coalesce(initial_submission_date, form_filled_date) AS asked FROM submissions),
+people AS (
+  SELECT lower(trim(work_email)) AS email, f_name || ' ' || l_name AS name FROM staff
+  QUALIFY row_number() OVER (PARTITION BY lower(trim(work_email)) ORDER BY id) = 1
+)
+SELECT date_trunc('month', f.asked)::DATE AS month, coalesce(people.name, screening.screener_owner) AS screener,
+       count(*)::BIGINT AS forms, {_mean_hours("screening")}, {_mean_hours("review")}, {_mean_hours("decision")}
+FROM f
+LEFT JOIN {_last_stage("screenings", "time_stamp")} screening ON screening.submission_id = f.id
+LEFT JOIN {_last_stage("reviews", '"timestamp"')} review ON review.submission_id = f.id
+LEFT JOIN {_last_stage("decisions", '"timestamp"')} decision ON decision.submission_id = f.id
+LEFT JOIN people ON people.email = lower(trim(screening.screener_owner))
+GROUP BY ALL
+"""

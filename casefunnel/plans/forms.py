@@ -52,16 +52,14 @@ def office_rule(code, when, openings=params.OFFICE_OPENINGS):
     return F.coalesce(rule.otherwise(F.lit(params.VIRTUAL_OFFICE)), F.lit(params.VIRTUAL_OFFICE))
 
 
-def with_zip_offices(forms: DataFrame, office_zips: DataFrame, zip_col: str = "zip_code") -> DataFrame:
-    """Forms with the ``office_code`` of every office-zip row matching the
-    stored zip or its first five characters: one row per match, and one row
-    with a NULL ``office_code`` for a form that matches none.
-
-    This is the left join on ``zip = a OR zip = b`` rewritten as two
-    equi-joins that read the forms once: office zips are grouped into one
-    list of offices per zip (a table the size of the office-zip list), the
-    forms look up their full zip and, where it differs, their five-character
-    zip, and the two lists are exploded together.
+def zip_offices(forms: DataFrame, office_zips: DataFrame, zip_col: str = "zip_code") -> DataFrame:
+    """Forms with ``offices``, the office codes of all office-zip rows matching the
+    stored zip or its first five characters; empty where none matches.
+
+    The condition ``zip = a OR zip = b`` is rewritten as two equi-joins that read the
+    forms once: office zips are grouped into one list of offices per zip (a table the size
+    of the office-zip list), and the forms look up their full zip and, where it differs,
+    their five-character zip.
     """
     code_type = office_zips.schema["office_code"].dataType.simpleString()
     offices = office_zips.groupBy("zip_code").agg(F.collect_list("office_code").alias("codes"))
@@ -73,8 +71,14 @@ def with_zip_offices(forms: DataFrame, office_zips: DataFrame, zip_col: str = "z
         short, F.when(five != z, five) == F.col("_five_zip"), "left")
     none = F.array().cast(f"array<{code_type}>")
     codes = F.concat(F.coalesce(F.col("_full"), none), F.coalesce(F.col("_five"), none))
-    return j.withColumn("office_code", F.explode_outer(codes)).drop(
-        "_full_zip", "_full", "_five_zip", "_five")
+    return j.withColumn("offices", codes).drop("_full_zip", "_full", "_five_zip", "_five")
+
+
+def with_zip_offices(forms: DataFrame, office_zips: DataFrame, zip_col: str = "zip_code") -> DataFrame:
+    """Forms with one row per matching office-zip row and its ``office_code``, and one row
+    with a NULL ``office_code`` for a form that matches none."""
+    return zip_offices(forms, office_zips, zip_col).withColumn(
+        "office_code", F.explode_outer("offices")).drop("offices")
 
 
 def assign_office(submissions: DataFrame, office_zips: DataFrame) -> DataFrame:

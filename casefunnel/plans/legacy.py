@@ -425,8 +425,41 @@ def strategist_monthly_outcomes_from(spark: SparkSession, d: str) -> DataFrame:
     return strategist_monthly_outcomes(_t(spark, d, "decisions"), _t(spark, d, "staff"))
 
 
+# ---------------------------------------------------------------- file review assignee
+
+
+def first_file_review_assignee(
+    tasks: DataFrame, staff: DataFrame, task_name: str = params.FILE_REVIEW_TASK,
+    excluded_ids=(), lawyer_type: str = params.LAWYER_USER_TYPE,
+) -> DataFrame:
+    """Per case, the staff member given the earliest completed file review.
+
+    Lawyers, ``excluded_ids`` and people who aren't on the staff list are skipped;
+    unfinished tasks rank last; ties go to the lower staff id.
+    """
+    given = tasks.where((F.col("name") == task_name) & F.col("assigned_to").isNotNull())
+    if excluded_ids:
+        given = given.where(~F.col("assigned_to").isin(*excluded_ids))
+    reviewers = staff_names(staff.where(F.col("user_type") != lawyer_type)).select(
+        F.col("id").alias("assigned_to"), F.col("name").alias("paralegal_assigned"))
+    order = [F.col("completed_at").asc_nulls_last(), F.col("assigned_to").asc()]
+    return first_per_key(given.drop("name").join(reviewers, "assigned_to"), ["case_id"], order).select(
+        "case_id", "paralegal_assigned")
+
+
+def first_file_review_assignee_from(spark: SparkSession, d: str) -> DataFrame:
+    return first_file_review_assignee(_t(spark, d, "tasks"), _t(spark, d, "staff"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
+FIRST_FILE_REVIEW_ASSIGNEE_SQL = """
+SELECT t.case_id, s.f_name || ' ' || s.l_name AS paralegal_assigned
+FROM tasks t JOIN staff s ON s.id = t.assigned_to
+WHERE t.name = 'New File Review' AND s.user_type <> 'Attorney'
+QUALIFY row_number() OVER (PARTITION BY t.case_id ORDER BY t.completed_at ASC NULLS LAST, t.assigned_to) = 1
+"""
+
 CASE_COMPLETED_BILLING_SQL = """
 SELECT c.id AS case_id,
   coalesce((SELECT sum(b.amount::DECIMAL(18,2)) FROM billing b
@@ -583,32 +616,3 @@ FROM latest l LEFT JOIN staff st ON st.id = l.consulted_by_id
 WHERE l.consulta_date IS NOT NULL AND l.consulted_by_id IS NOT NULL
 GROUP BY ALL
 """
-
-
-# ---------------------------------------------------------------- file review assignee
-
-
-def first_file_review_assignee(
-    tasks: DataFrame,
-    case_staff: DataFrame,
-    task_name: str = params.FILE_REVIEW_TASK,
-    excluded_ids=(),
-    lawyer_type: str = params.LAWYER_USER_TYPE,
-) -> DataFrame:
-    """Per case, the staff member given the earliest completed file review.
-
-    ``tasks`` is (case_id, name, assigned_to, completed_at) and
-    ``case_staff`` (id, formatted_name, user_type).  Lawyers, blocked ids
-    and unknown assignees are skipped; unfinished tasks rank last; ties go
-    to the lower staff id.
-    """
-    t = tasks.where((F.col("name") == task_name) & F.col("assigned_to").isNotNull())
-    if excluded_ids:
-        t = t.where(~F.col("assigned_to").isin(*excluded_ids))
-    s = case_staff.where(F.col("user_type") != lawyer_type).select(
-        F.col("id").alias("assigned_to"), "formatted_name")
-    j = t.join(s, "assigned_to", "inner")
-    first = first_per_key(
-        j, ["case_id"], [F.col("completed_at").asc_nulls_last(), F.col("assigned_to").asc()]
-    )
-    return first.select("case_id", F.col("formatted_name").alias("paralegal_assigned"))

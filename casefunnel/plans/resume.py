@@ -18,8 +18,6 @@ With ``chunk_extracts=1`` every extract is its own commit.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +33,7 @@ from casefunnel.plans.sync import (
     matter_filter,
 )
 from casefunnel.schemas import INTAKE_COLUMNS, INTAKE_FIRST_LOADED, MATTER_SYNC_COLUMNS
-from casefunnel.session import checkpoint_dir
+from casefunnel.session import scratch_root
 from casefunnel.sources.crm import dedupe
 from casefunnel.sources.snapshots import hadoop_fs
 
@@ -166,10 +164,6 @@ MATTERS = ResumableSync("matters")
 INTAKES = ResumableSync("intakes")
 
 
-def scratch_root(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
 def resume_matter_sync_from(spark: SparkSession, d: str) -> DataFrame:
     root = scratch_root(spark, "resume-matters")
     MATTERS.run(spark, dedupe(loaders.matters(spark, d)), root)

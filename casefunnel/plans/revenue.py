@@ -23,7 +23,7 @@ from casefunnel.plans.contracts import (
     load_legacy_contracts,
 )
 from casefunnel.plans.forms import office_rule, with_zip_offices
-from casefunnel.plans.legacy import opening_month_receipts
+from casefunnel.plans.legacy import first_file_review_assignee_from, opening_month_receipts
 from casefunnel.plans.matters import attorney_rule
 from casefunnel.plans.patches import trust_deposits
 from casefunnel.plans.sync import sync_matters
@@ -170,4 +170,5 @@ def load_matters_with_trust(spark: SparkSession, d: str) -> DataFrame:
 def case_revenue_from(spark: SparkSession, d: str) -> DataFrame:
     tables = {name: loaders.table(spark, d, name) for name in ("cases", "billing", "staff", "office_zips")}
     crm = load_crm_contracts(spark, d, load_matters_with_trust(spark, d))
-    return case_revenue(load_legacy_contracts(spark, d), crm, **tables)
+    return case_revenue(load_legacy_contracts(spark, d), crm, **tables,
+                        paralegals=first_file_review_assignee_from(spark, d))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
@@ -32,6 +34,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return value
 
 
+def scratch_root(spark: SparkSession, name: str) -> str:
+    """A new folder name for one run's tables, below the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and read it back.
 

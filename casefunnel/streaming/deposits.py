@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from casefunnel import params
 from casefunnel.plans.patches import trust_deposits
-from casefunnel.plans.resume import scratch_root
 from casefunnel.schemas import CRM_MATTERS_RAW, CRM_PAYMENTS_RAW, MATTERS
-from casefunnel.session import configure
+from casefunnel.session import configure, scratch_root
 from casefunnel.sources.crm import dedupe, type_payments
 from casefunnel.streaming.batchlog import BatchLog, run_available, stream_source
 from casefunnel.streaming.sync import MatterStreamSync

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casefunnel.plans.resume import scratch_root
 from casefunnel.plans.sync import intake_batch, matter_batch
 from casefunnel.schemas import (
     CRM_INTAKES_RAW,
@@ -23,7 +22,7 @@ from casefunnel.schemas import (
     INTAKE_LATEST,
     MATTER_SYNC_COLUMNS,
 )
-from casefunnel.session import configure
+from casefunnel.session import configure, scratch_root
 from casefunnel.sources.crm import dedupe, type_intakes, type_matters
 from casefunnel.streaming.batchlog import BatchLog, run_available, stream_source
 from casefunnel.streaming.landing import PaymentLanding

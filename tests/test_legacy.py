@@ -21,6 +21,7 @@ CASES = [
     (legacy.latest_screening_per_submission_from, legacy.LATEST_SCREENING_PER_SUBMISSION_SQL),
     (legacy.resolve_decision_roles_from, legacy.RESOLVE_DECISION_ROLES_SQL),
     (legacy.strategist_monthly_outcomes_from, legacy.STRATEGIST_MONTHLY_OUTCOMES_SQL),
+    (legacy.first_file_review_assignee_from, legacy.FIRST_FILE_REVIEW_ASSIGNEE_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
