@@ -35,7 +35,7 @@ from casefunnel.plans.sync import (
 from casefunnel.schemas import INTAKE_COLUMNS, INTAKE_FIRST_LOADED, MATTER_SYNC_COLUMNS
 from casefunnel.session import scratch_root
 from casefunnel.sources.crm import dedupe
-from casefunnel.sources.snapshots import hadoop_fs
+from casefunnel.sources.snapshots import committed_numbers
 
 POSITION = "position"
 CHUNK_PREFIX = "chunk="
@@ -47,16 +47,7 @@ def with_position(df: DataFrame) -> DataFrame:
 
 def committed_chunks(spark: SparkSession, root: str) -> list[int]:
     """Last positions of the committed chunks, ascending."""
-    fs, p, jvm = hadoop_fs(spark, f"{root.rstrip('/')}/log")
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(CHUNK_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[len(CHUNK_PREFIX):]))
-    return sorted(out)
+    return committed_numbers(spark, f"{root.rstrip('/')}/log", CHUNK_PREFIX)
 
 
 def recorded_position(spark: SparkSession, root: str) -> int | None:

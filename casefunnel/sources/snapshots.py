@@ -21,19 +21,22 @@ def hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions under ``root`` whose write has committed, ascending."""
+def committed_numbers(spark: SparkSession, root: str, prefix: str, marker: str | None = "_SUCCESS") -> list[int]:
+    """Numbers of the folders ``<prefix><number>`` under ``root`` that hold ``marker``, ascending."""
     fs, p, jvm = hadoop_fs(spark, root)
     if not fs.exists(p):
         return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
+    folders = [status.getPath() for status in fs.listStatus(p) if status.isDirectory()]
+    return sorted(
+        int(folder.getName()[len(prefix):]) for folder in folders
+        if folder.getName().startswith(prefix)
+        and (marker is None or fs.exists(jvm.org.apache.hadoop.fs.Path(folder, marker)))
+    )
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Versions under ``root`` whose write has committed, ascending."""
+    return committed_numbers(spark, root, VERSION_PREFIX)
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:

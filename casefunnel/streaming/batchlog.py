@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casefunnel.operators.dedup import first_per_key
-from casefunnel.sources.snapshots import hadoop_fs
+from casefunnel.sources.snapshots import committed_numbers, hadoop_fs
 
 BATCH = "batch"
 
@@ -20,16 +18,7 @@ class BatchLog:
         self.schema = schema
 
     def batches(self, spark: SparkSession) -> list[int]:
-        fs, p, jvm = hadoop_fs(spark, self.root)
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith(BATCH + "="):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                    out.append(int(name[len(BATCH) + 1:]))
-        return sorted(out)
+        return committed_numbers(spark, self.root, f"{BATCH}=")
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """All rows of committed batches (before ``before``), with ``batch``."""
@@ -46,19 +35,6 @@ class BatchLog:
             out = out.sortWithinPartitions(sort_by)
         out.write.mode("overwrite").parquet(f"{self.root}/{BATCH}={batch_id}")
 
-    def newest(self, spark: SparkSession, key: str = "id", before: int | None = None,
-               only: DataFrame | None = None) -> DataFrame:
-        """The row of each key from its latest batch.
-
-        ``only`` (a frame with a ``key`` column) restricts the result to its
-        keys before the per-key pick, so a micro-batch shuffles the state
-        rows of the keys it touches rather than the whole log.
-        """
-        rows = self.read(spark, before)
-        if only is not None:
-            rows = rows.join(only.select(key), key, "left_semi")
-        return first_per_key(rows, [key], [F.col(BATCH).desc()]).drop(BATCH)
-
 
 def stream_source(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None):
     """A file stream over a folder of Parquet files, or over one file."""

@@ -2,30 +2,33 @@
 
 Both exports are read as one stream: each record is carried as JSON text
 tagged with its kind, so every micro-batch is applied in one place and in
-one order.  A batch updates the matter state (newest accepted record per
-matter by extract time) and the payment state (newest record per payment
-id by extract time, so a second arrival of a payment never counts twice),
-then recomputes the totals of the matters it touched: matters that arrived,
-and matters of payments whose state changed, before and after the change.
-A payment dated inside a closed month changes its matter's total when it
-arrives.
+one order.  Of every matter and payment only the newest extract counts, so a
+second arrival of a payment never counts twice.  Payments are kept by matter:
+a batch reads those of the matters it touches (matters that arrived, and
+matters that a payment now names or named before) and stores the new totals on
+the matters table.  A payment dated inside a closed month changes its matter's
+total when it arrives.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casefunnel import params
+from casefunnel.functions.columns import MONEY_TYPE
 from casefunnel.plans.patches import trust_deposits
-from casefunnel.schemas import CRM_MATTERS_RAW, CRM_PAYMENTS_RAW, MATTERS
+from casefunnel.schemas import CRM_MATTERS_RAW, CRM_PAYMENTS_RAW, MATTER_SYNC_COLUMNS
 from casefunnel.session import configure, scratch_root
 from casefunnel.sources.crm import dedupe, type_payments
-from casefunnel.streaming.batchlog import BatchLog, run_available, stream_source
+from casefunnel.streaming.batchlog import run_available, stream_source
+from casefunnel.streaming.state import BUCKETS, KeyedState
 from casefunnel.streaming.sync import MatterStreamSync
 
 KIND = "kind"
 PAYLOAD = "payload"
+TOTAL = "iolta_deposits_total"
 
 
 def tagged(stream: DataFrame, kind: str) -> DataFrame:
@@ -38,75 +41,62 @@ def untag(batch: DataFrame, kind: str, schema) -> DataFrame:
 
 
 class TrustDepositStream:
-    def __init__(self, root: str, min_open_date=params.TRUST_MIN_OPEN_DATE):
+    """Keeps three tables: the matters, the payments by matter, and each payment's last matter."""
+
+    def __init__(self, root: str, min_open_date=params.TRUST_MIN_OPEN_DATE, buckets: int = BUCKETS):
         self.root = root.rstrip("/")
         self.min_open_date = min_open_date
-        self.matters = MatterStreamSync(f"{self.root}/matters")
-        self._payments = None
-        self._totals = None
-
-    def payment_log(self, spark: SparkSession) -> BatchLog:
-        if self._payments is None:
-            schema = type_payments(spark.createDataFrame([], CRM_PAYMENTS_RAW)).schema
-            self._payments = BatchLog(f"{self.root}/payments", schema)
-        return self._payments
-
-    def totals_log(self, spark: SparkSession) -> BatchLog:
-        if self._totals is None:
-            schema = (
-                spark.createDataFrame([], "id string, open_date date, "
-                                          "iolta_deposits_total decimal(18,2), qualifies boolean")
-                .schema
+        self.buckets = buckets
+        self.arrivals = MatterStreamSync(f"{self.root}/arrivals", buckets)
+        self._states = None
+
+    def states(self, spark: SparkSession) -> tuple[KeyedState, KeyedState, KeyedState]:
+        """Matters with their stored total, payments by matter, and where each payment was last."""
+        if self._states is None:
+            payment = type_payments(spark.createDataFrame([], CRM_PAYMENTS_RAW))
+            matter = StructType(list(self.arrivals.state(spark).schema.fields)).add(TOTAL, MONEY_TYPE)
+            where = payment.select("id", "extracted_at", "matter_id").schema
+            self._states = (
+                KeyedState(f"{self.root}/matters", matter, buckets=self.buckets),
+                KeyedState(f"{self.root}/payments", payment.schema, ["matter_id", "id"], "matter_id", self.buckets),
+                KeyedState(f"{self.root}/last-matters", where, buckets=self.buckets),
             )
-            self._totals = BatchLog(f"{self.root}/totals", schema)
-        return self._totals
+        return self._states
+
+    def _payment_changes(self, incoming: DataFrame, last: DataFrame) -> DataFrame:
+        """Payments newer than what is known, with ``left``: the matter that a payment no longer names."""
+        fields = [c for c in incoming.columns if c not in ("id", "extracted_at")]
+        newest = incoming.groupBy("id").agg(F.max(F.struct("extracted_at", *fields)).alias("r")).select("id", "r.*")
+        known = last.select("id", F.col("extracted_at").alias("known_at"), F.col("matter_id").alias("left"))
+        newer = F.col("known_at").isNull() | (F.col("extracted_at") > F.col("known_at"))
+        moved = F.when(~F.col("left").eqNullSafe(F.col("matter_id")), F.col("left"))
+        return newest.join(known, "id", "left").where(newer).withColumn("left", moved).drop("known_at")
 
     def sink(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         configure(spark)
+        matters, payments, last_matters = self.states(spark)
         batch = batch.persist()
-        touched = []
-
-        # Matters: merge newer accepted states, remember their ids.
-        raw_m = untag(batch, "matter", CRM_MATTERS_RAW)
-        self.matters.sink(raw_m, batch_id)
-        touched.append(self.matters.state_log(spark).read(spark).where(F.col("batch") == batch_id)
-                       .select("id"))
-
-        # Payments: keep the newest record per payment id by extract time.
-        plog = self.payment_log(spark)
-        incoming = type_payments(dedupe(untag(batch, "payment", CRM_PAYMENTS_RAW)))
-        stored = plog.newest(spark, before=batch_id, only=incoming.select("id"))
-        newest_in = incoming.groupBy("id").agg(F.max(F.struct("extracted_at", *[
-            c for c in incoming.columns if c not in ("id", "extracted_at")])).alias("r")).select(
-            "id", "r.*")
-        old = stored.select("id", F.col("extracted_at").alias("_old_at"),
-                            F.col("matter_id").alias("_old_matter"))
-        changed = newest_in.join(old, "id", "left").where(
-            F.col("_old_at").isNull() | (F.col("extracted_at") > F.col("_old_at"))
-        ).persist()
-        plog.write(changed.drop("_old_at", "_old_matter"), batch_id, sort_by="matter_id")
-        touched.append(changed.select(F.col("matter_id").alias("id")))
-        touched.append(changed.select(F.col("_old_matter").alias("id")))
-
-        # Recompute the totals of touched matters from the full state.
-        ids = touched[0]
-        for t in touched[1:]:
-            ids = ids.unionByName(t)
-        ids = ids.where(F.col("id").isNotNull()).distinct()
-        matters = self.matters.state_log(spark).newest(spark, only=ids)
-        # Payment state is keyed by payment id but selected by matter, so the
-        # newest record of every payment is picked before the matter filter.
-        pays = plog.newest(spark).join(ids.withColumnRenamed("id", "matter_id"), "matter_id",
-                                       "left_semi")
-        totals = trust_deposits(matters, pays, self.min_open_date).withColumn(
-            "qualifies", F.lit(True))
-        dropped = matters.join(totals.select("id"), "id", "left_anti").select(
-            "id", "open_date", F.lit(None).cast("decimal(18,2)").alias("iolta_deposits_total"),
-            F.lit(False).alias("qualifies"))
-        self.totals_log(spark).write(totals.unionByName(dropped), batch_id)
-        changed.unpersist()
-        batch.unpersist()
+        arrived = untag(batch, "matter", CRM_MATTERS_RAW)
+        self.arrivals.sink(arrived, batch_id)
+
+        incoming = type_payments(dedupe(untag(batch, "payment", CRM_PAYMENTS_RAW))).persist()
+        changed = self._payment_changes(
+            incoming, last_matters.newest(spark, before=batch_id, only=incoming)).persist()
+        last_matters.write(changed, batch_id)
+        # A payment without a status counts nowhere: it takes the old matter's copy out.
+        gone = changed.where(F.col("left").isNotNull()).select("id", "extracted_at", F.col("left").alias("matter_id"))
+        entries = changed.drop("left").where(F.col("matter_id").isNotNull()).unionByName(gone, allowMissingColumns=True)
+        payments.write(entries, batch_id)
+
+        touched = arrived.select("id").unionByName(entries.select(F.col("matter_id").alias("id"))).distinct().persist()
+        now = batch_id + 1
+        current = self.arrivals.state(spark).newest(spark, before=now, only=touched)
+        paid = payments.newest(spark, before=now, only=touched.withColumnRenamed("id", "matter_id"))
+        totals = trust_deposits(current, paid.where(F.col("status").isNotNull()), self.min_open_date)
+        matters.write(current.join(totals.select("id", TOTAL), "id", "left"), batch_id)
+        for held in (touched, changed, incoming, batch):
+            held.unpersist()
 
     def run(self, spark: SparkSession, matters_source: str, payments_source: str,
             max_files: int | None = None) -> None:
@@ -114,17 +104,14 @@ class TrustDepositStream:
         p = tagged(stream_source(spark, payments_source, CRM_PAYMENTS_RAW, max_files), "payment")
         run_available(m.unionByName(p), self.sink, f"{self.root}/_checkpoint")
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        """(id, open_date, iolta_deposits_total) of qualifying matters."""
-        t = self.totals_log(spark).newest(spark)
-        return t.where("qualifies").select("id", "open_date", "iolta_deposits_total")
-
     def matters_table(self, spark: SparkSession) -> DataFrame:
-        """The streamed matters table with the stored trust totals."""
-        m = self.matters.table(spark)
-        t = self.table(spark).select("id", "iolta_deposits_total")
-        cols = [f.name for f in MATTERS.fields if f.name in m.columns or f.name == "iolta_deposits_total"]
-        return m.join(t, "id", "left").select(*cols)
+        """The streamed matters table with its stored trust totals."""
+        return self.states(spark)[0].newest(spark).select(*MATTER_SYNC_COLUMNS, TOTAL)
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """(id, open_date, iolta_deposits_total) of the matters opened since the first date that counts."""
+        opened = self.matters_table(spark).where(F.col("open_date") >= F.lit(self.min_open_date))
+        return opened.select("id", "open_date", TOTAL)
 
 
 def stream_trust_deposits_from(spark: SparkSession, d: str) -> DataFrame:

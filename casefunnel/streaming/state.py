@@ -1,0 +1,90 @@
+"""The newest row of every key of a streamed table, in buckets that a micro-batch reads alone."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from casefunnel.operators.dedup import first_per_key
+from casefunnel.sources.snapshots import committed_numbers
+from casefunnel.streaming.batchlog import BATCH
+
+BUCKET = "bucket"
+EPOCH = "epoch-"
+# Each bucket costs a folder per batch; tables of many GB want more of them.
+BUCKETS = 8
+
+
+class KeyedState:
+    """State that each batch extends with the rows it changed.
+
+    Rows lie in folders by the hash of ``bucket_by``, so a batch reads only the buckets of
+    the keys it touches.  Batches are grouped into epochs of ``fold_every``; an epoch opens
+    with the newest row of every key so far, so no read goes back further than one epoch.
+    What batch ``b`` reads depends on the batches before it only, so running it again
+    writes the same rows.
+
+    Choose ``buckets`` so that one bucket holds a few files' worth of state; it stays fixed
+    for the life of a table.
+    """
+
+    def __init__(self, root: str, schema: StructType, key: Sequence[str] = ("id",), bucket_by: str = "id",
+                 buckets: int = BUCKETS, fold_every: int = 50):
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = list(key)
+        self.bucket_by = bucket_by
+        self.buckets = buckets
+        self.fold_every = fold_every
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(self.buckets)).cast("int").alias(BUCKET)
+
+    def _folder(self, epoch: int) -> str:
+        return f"{self.root}/{EPOCH}{epoch}"
+
+    def _batches(self, spark: SparkSession, epoch: int) -> list[int]:
+        return committed_numbers(spark, self._folder(epoch), f"{BATCH}=")
+
+    def _opened(self, spark: SparkSession, epoch: int) -> bool:
+        """Whether the epoch holds everything that came before it."""
+        return epoch == 0 or epoch * self.fold_every - 1 in self._batches(spark, epoch)
+
+    def _read(self, spark: SparkSession, before: int | None) -> DataFrame:
+        if before is None:
+            epoch = max(committed_numbers(spark, self.root, EPOCH, marker=None), default=0)
+        else:
+            epoch = before // self.fold_every
+        while not self._opened(spark, epoch):
+            epoch -= 1
+        stored = StructType(list(self.schema.fields)).add(BATCH, "long").add(BUCKET, "integer")
+        paths = [f"{self._folder(epoch)}/{BATCH}={b}" for b in self._batches(spark, epoch)
+                 if before is None or b < before]
+        if not paths:
+            return spark.createDataFrame([], stored)
+        return spark.read.schema(stored).option("basePath", self._folder(epoch)).parquet(*paths)
+
+    def _write(self, df: DataFrame, epoch: int, batch_id: int) -> None:
+        rows = df.select(*self.schema.fieldNames(), self._bucket()).hint("rebalance", BUCKET)
+        rows.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self._folder(epoch)}/{BATCH}={batch_id}")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Store the rows that a batch changed, one per key."""
+        epoch = batch_id // self.fold_every
+        if not self._opened(df.sparkSession, epoch):
+            self._write(self.newest(df.sparkSession, before=batch_id), epoch, epoch * self.fold_every - 1)
+        self._write(df, epoch, batch_id)
+
+    def newest(self, spark: SparkSession, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """Each key's row as of the last batch (``before`` one), for the ``bucket_by`` values
+        in ``only`` or for all."""
+        rows = self._read(spark, before)
+        if only is not None:
+            wanted = only.select(self.bucket_by)
+            # At most ``buckets`` numbers come back; they select the folders to read.
+            touched = [row[0] for row in wanted.select(self._bucket()).distinct().collect()]
+            rows = rows.where(F.col(BUCKET).isin(touched)).join(wanted, self.bucket_by, "left_semi")
+        return first_per_key(rows, self.key, [F.col(BATCH).desc()]).select(*self.schema.fieldNames())

@@ -5,7 +5,8 @@ stored state by extract time, never by arrival: a matter keeps the state of
 its accepted record with the greatest ``extracted_at``; an intake keeps its
 first-loaded columns from the smallest and the rest from the greatest.
 Only ids whose state changed are written for the batch; the table is the
-newest state per id.
+newest state per id.  A batch reads only the stored state of the buckets its
+ids fall into.
 """
 
 from __future__ import annotations
@@ -26,21 +27,24 @@ from casefunnel.session import configure, scratch_root
 from casefunnel.sources.crm import dedupe, type_intakes, type_matters
 from casefunnel.streaming.batchlog import BatchLog, run_available, stream_source
 from casefunnel.streaming.landing import PaymentLanding
+from casefunnel.streaming.state import BUCKETS, KeyedState
 
 
 class StreamSync:
-    """Shared driver of a streaming sync into a batch log."""
+    """A streaming sync into keyed state."""
 
     raw_schema = None
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, buckets: int = BUCKETS):
         self.root = root.rstrip("/")
+        self.buckets = buckets
         self._state = None
 
-    def state_log(self, spark: SparkSession) -> BatchLog:
+    def state(self, spark: SparkSession) -> KeyedState:
         if self._state is None:
             empty = self.typed(spark.createDataFrame([], self.raw_schema))
-            self._state = BatchLog(f"{self.root}/state", self.changed(empty, None).schema)
+            self._state = KeyedState(f"{self.root}/state", self.changed(empty, None).schema,
+                                     buckets=self.buckets)
         return self._state
 
     def run(self, spark: SparkSession, source: str, max_files: int | None = None) -> None:
@@ -50,25 +54,26 @@ class StreamSync:
     def sink(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         configure(spark)
-        log = self.state_log(spark)
-        typed = self.typed(batch)
-        stored = log.newest(spark, before=batch_id, only=typed.select("id"))
+        state = self.state(spark)
+        typed = self.typed(batch).persist()
+        stored = state.newest(spark, before=batch_id, only=typed)
         self.write_side_outputs(batch, batch_id)
-        log.write(self.changed(typed, stored), batch_id)
+        state.write(self.changed(typed, stored), batch_id)
+        typed.unpersist()
 
     def write_side_outputs(self, batch: DataFrame, batch_id: int) -> None:
         return None
 
     def table(self, spark: SparkSession) -> DataFrame:
-        return self.state_log(spark).newest(spark).select(*self.columns)
+        return self.state(spark).newest(spark).select(*self.columns)
 
 
 class MatterStreamSync(StreamSync):
     raw_schema = CRM_MATTERS_RAW
     columns = MATTER_SYNC_COLUMNS
 
-    def __init__(self, root: str):
-        super().__init__(root)
+    def __init__(self, root: str, buckets: int = BUCKETS):
+        super().__init__(root, buckets)
         self._rejects = None
 
     def typed(self, raw: DataFrame) -> DataFrame:
@@ -139,27 +144,23 @@ class IntakeStreamSync(StreamSync):
         )
 
 
-def _scratch(spark: SparkSession, name: str) -> str:
-    return scratch_root(spark, name)
-
-
 def stream_matter_sync_from(spark: SparkSession, d: str) -> DataFrame:
     """Stream the matter export through the streaming sync; return the table."""
-    job = MatterStreamSync(_scratch(spark, "stream-matters"))
+    job = MatterStreamSync(scratch_root(spark, "stream-matters"))
     job.run(spark, f"{d.rstrip('/')}/crm_matters.parquet")
     return job.table(spark)
 
 
 def stream_intake_sync_from(spark: SparkSession, d: str) -> DataFrame:
     """Stream the intake export through the streaming sync; return the table."""
-    job = IntakeStreamSync(_scratch(spark, "stream-intakes"))
+    job = IntakeStreamSync(scratch_root(spark, "stream-intakes"))
     job.run(spark, f"{d.rstrip('/')}/crm_intakes.parquet")
     return job.table(spark)
 
 
 def stream_payment_landing_from(spark: SparkSession, d: str) -> DataFrame:
     """Stream the payment export through continuous landing; return the table."""
-    job = PaymentLanding(_scratch(spark, "stream-payments"))
+    job = PaymentLanding(scratch_root(spark, "stream-payments"))
     job.run(spark, f"{d.rstrip('/')}/crm_payments.parquet")
     return job.table(spark)
 

@@ -1,12 +1,14 @@
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 
 from casefunnel.plans import loaders, patches, sync
-from casefunnel.schemas import INTAKE_COLUMNS, MATTER_SYNC_COLUMNS
+from casefunnel.schemas import CRM_MATTERS_RAW, CRM_PAYMENTS_RAW, INTAKE_COLUMNS, MATTER_SYNC_COLUMNS
 from casefunnel.sources.crm import land_payments
-from casefunnel.streaming.deposits import TrustDepositStream
+from casefunnel.streaming.deposits import TrustDepositStream, tagged
 from casefunnel.streaming.landing import PaymentLanding
+from casefunnel.streaming.state import KeyedState
 from casefunnel.streaming.sync import IntakeStreamSync, MatterStreamSync
 from tests.oracle import spark_rows
 
@@ -97,3 +99,39 @@ def test_trust_deposits_stream_with_late_payments(spark, sf0001, scratch_dir):
     want = patches.trust_deposits(sync.sync_matters(loaders.matters(spark, sf0001)),
                                   loaders.payments(spark, sf0001))
     _same(job.table(spark), want)
+    stored = job.matters_table(spark)
+    assert stored.count() == sync.sync_matters(loaders.matters(spark, sf0001)).count()
+    _same(stored.join(want.select("id"), "id", "left_semi").select("id", "open_date", "iolta_deposits_total"), want)
+
+
+def test_payment_that_moves_leaves_its_old_matter(spark, scratch_dir):
+    # Made-up payment: first on matter a, in a later extract on matter b.
+    job = TrustDepositStream(f"{scratch_dir}/deposits")
+    matter = {"client": {}, "open_date": "2025-01-10", "created_date": "2025-01-10T00:00:00.000+0000"}
+    at = lambda day: dt.datetime(2025, 2, day)
+    matters = spark.createDataFrame([matter | {"id": i, "extracted_at": at(1)} for i in "ab"], CRM_MATTERS_RAW)
+
+    def payment(matter_id, day):
+        row = {"id": "p", "matter_id": matter_id, "amount": 10.0, "payment_date": "2025-01-11",
+               "status": "Completed", "invoice_type": "Matter Fee", "extracted_at": at(day)}
+        return tagged(spark.createDataFrame([row], CRM_PAYMENTS_RAW), "payment")
+
+    totals = []
+    for batch, rows in enumerate([tagged(matters, "matter").unionByName(payment("a", 1)), payment("b", 3), payment("a", 2)]):
+        job.sink(rows, batch)
+        totals.append({r["id"]: int(r["iolta_deposits_total"]) for r in job.table(spark).collect()})
+    assert totals == [{"a": 10, "b": 0}, {"a": 0, "b": 10}, {"a": 0, "b": 10}]
+
+
+def test_state_folds_and_reads_only_touched_buckets(spark, scratch_dir):
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "id long, v long")
+    state = KeyedState(f"{scratch_dir}/state", rows((0, 0)).schema, buckets=4, fold_every=2)
+    for batch in range(5):
+        state.write(rows((batch, batch), (100, batch)), batch)
+    want = [(b, b) for b in range(5)] + [(100, 4)]
+    assert sorted(map(tuple, state.newest(spark).collect())) == want
+    state.write(rows((4, 4), (100, 4)), 4)
+    assert sorted(map(tuple, state.newest(spark).collect())) == want
+    assert [tuple(r) for r in state.newest(spark, before=4, only=rows((100, 0))).collect()] == [(100, 3)]
+    plan = state.newest(spark, only=rows((100, 0)))._jdf.queryExecution().executedPlan().toString()
+    assert "bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]
