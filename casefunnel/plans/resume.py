@@ -13,7 +13,8 @@ Spark job writing ``<root>/log/chunk=<last position>``, made visible by its
 ``_SUCCESS`` marker.  The recorded position is the last position of the
 newest committed chunk.  A restarted run applies only later extracts; an
 extract applied twice writes the same rows again, so it changes nothing.
-With ``chunk_extracts=1`` every extract is its own commit.
+A stop loses the chunk at work at most; with ``chunk_extracts=1`` every extract is
+its own commit.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ from casefunnel.sources.snapshots import committed_numbers
 
 POSITION = "position"
 CHUNK_PREFIX = "chunk="
+CHUNK_EXTRACTS = 2000
 
 
 def with_position(df: DataFrame) -> DataFrame:
@@ -119,7 +121,7 @@ class ResumableSync:
         root: str,
         base: DataFrame | None = None,
         max_extracts: int | None = None,
-        chunk_extracts: int | None = None,
+        chunk_extracts: int = CHUNK_EXTRACTS,
     ) -> int | None:
         """Apply pending extracts; returns the recorded position.
 
@@ -132,12 +134,8 @@ class ResumableSync:
             pending = with_position(landed)
             if position is not None:
                 pending = pending.where(F.col(POSITION) > position)
-            take = chunk_extracts
-            if max_extracts is not None:
-                take = min(take or max_extracts, max_extracts - done)
-            positions = pending.select(POSITION).distinct()
-            if take is not None:
-                positions = positions.orderBy(POSITION).limit(take)
+            take = chunk_extracts if max_extracts is None else min(chunk_extracts, max_extracts - done)
+            positions = pending.select(POSITION).distinct().orderBy(POSITION).limit(take)
             bounds = positions.agg(F.max(POSITION).alias("hi"), F.count(F.lit(1)).alias("n")).first()
             if not bounds["n"]:
                 break
