@@ -2,8 +2,9 @@
 
 A window is five words: three shingles of three words.  Windows start at every word,
 in documents and templates alike, so five words in a row that agree with a template
-give equal windows, and those collide in every band.  A match must then hold most of
-the template's shingles within about its length.
+give equal windows, and those collide in every band.  A template of three or four words
+is one shorter window.  A match must then hold most of the template's shingles within
+about its length.
 """
 
 from __future__ import annotations
@@ -52,52 +53,57 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0"],
+    "All rights reserved": ["All rights reserved"],
 }
+#: Identifiers in SPDX lines where they aren't the name above; none for what isn't a licence.
+IDENTIFIERS = {"BSD": ["BSD-2-Clause", "BSD-3-Clause"], "All rights reserved": []}
+for _name, _texts in TEMPLATES.items():
+    _texts += [f"SPDX-License-Identifier: {_id}" for _id in IDENTIFIERS.get(_name, [_name])]
 
 NOT_WORD = np.ones(256, dtype=bool)
 for _first, _end in ((48, 58), (65, 91), (97, 123), (128, 256)):
     NOT_WORD[_first:_end] = False
 
 
-def _window_keys(shingles: np.ndarray) -> list[np.ndarray]:
-    """Per band, the least hash of each run of WINDOW shingles."""
-    keys = []
+def _window_keys(shingles: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Per band and width up to WINDOW, the width and the least hash of each run of so many shingles."""
     for band in range(BANDS):
-        hashed = mix(shingles + np.uint64(band) * BASE)
-        least = hashed[: len(hashed) - WINDOW + 1].copy()
-        for k in range(1, WINDOW):
-            np.minimum(least, hashed[k : k + len(least)], out=least)
-        keys.append(least)
-    return keys
+        hashed = least = mix(shingles + np.uint64(band) * BASE)
+        for width in range(1, min(WINDOW, len(shingles)) + 1):
+            if width > 1:
+                least = np.minimum(least[:-1], hashed[width - 1 :])
+            yield width, least
 
 
 class LicenseIndex:
-    """Windows of all templates by band."""
+    """Windows of all templates by width and band."""
 
     def __init__(self, templates: dict[str, list[str]]):
-        self.names, self.sets, found = [], [], []
+        self.names, self.sets = [], []
+        self.by_key: list[dict[int, set[int]]] = [{} for _ in range(WINDOW + 1)]
         for name, texts in templates.items():
             for text in texts:
                 for _, data, bounds in text_blocks(pa.array([text])):
-                    shingles = shingle_hashes(word_hashes(data, bounds, NOT_WORD)[0], SHINGLE)
-                    if len(shingles) < WINDOW:
-                        raise ValueError(f"a template of {name} has fewer than {SHINGLE + WINDOW - 1} words")
-                    found += [(key, len(self.sets)) for keys in _window_keys(shingles) for key in keys.tolist()]
+                    words = word_hashes(data, bounds, NOT_WORD)[0]
+                    if len(words) < SHINGLE:
+                        raise ValueError(f"a template of {name} has fewer than {SHINGLE} words")
+                    shingles = shingle_hashes(words, SHINGLE)
+                    for width, keys in _window_keys(shingles):
+                        for key in keys.tolist() if width == min(WINDOW, len(shingles)) else ():
+                            self.by_key[width].setdefault(key, set()).add(len(self.sets))
                     self.names.append(name)
                     self.sets.append(np.unique(shingles))
-        self.by_key: dict[int, set[int]] = {}
-        for key, template in found:
-            self.by_key.setdefault(key, set()).add(template)
-        #: Which low 16 bits occur at all, to pass over most windows quickly.
-        self.seen = np.zeros(1 << 16, dtype=bool)
-        self.seen[np.array([key & 0xFFFF for key in self.by_key], dtype=np.int64)] = True
+        #: Which low 16 bits occur at all by width, to pass over most windows quickly.
+        self.seen = np.zeros((WINDOW + 1, 1 << 16), dtype=bool)
+        for width, found in enumerate(self.by_key):
+            self.seen[width, np.array([key & 0xFFFF for key in found], dtype=np.int64)] = True
 
     def candidates(self, shingles: np.ndarray) -> dict[int, list[int]]:
         """Shingle positions of colliding windows by template."""
         found: dict[int, list[int]] = {}
-        for keys in _window_keys(shingles) if len(shingles) >= WINDOW else []:
-            for at in np.flatnonzero(self.seen[(keys & np.uint64(0xFFFF)).astype(np.int64)]).tolist():
-                for template in self.by_key.get(int(keys[at]), ()):
+        for width, keys in _window_keys(shingles):
+            for at in np.flatnonzero(self.seen[width][(keys & np.uint64(0xFFFF)).astype(np.int64)]).tolist():
+                for template in self.by_key[width].get(int(keys[at]), ()):
                     found.setdefault(template, []).append(at)
         return found
 
@@ -154,7 +160,7 @@ def scan_licenses(
 
     Returns one row per document: the id and ``matches`` in order, each with the
     licence, its first and last word (counted from 0) and the share of the
-    template's shingles found.  Null and empty texts have none.  Templates need five
+    template's shingles found.  Null and empty texts have none.  Templates need three
     words or more.  Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(templates or TEMPLATES)
