@@ -22,7 +22,23 @@ from casefunnel.sources.tables import read_table
 SHINGLE, WINDOW, BANDS = 3, 3, 2
 LEAST = 0.8
 
-#: Common licence notices by SPDX name.
+
+def _gnu_notices(title: str, version: str = "") -> list[str]:
+    """The usual notices of a GNU licence, of one version or without any."""
+    program = f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {title}"
+    publisher = "as published by the Free Software Foundation"
+    if not version:
+        return [f"licensed under the GNU {title}", f"{program} {publisher}"]
+    return [
+        f"licensed under the GNU {title}, version {version}",
+        f"{program} {publisher}, either version {version} of the License",
+        f"{program} {publisher}, version {version}",
+        f"{program}, version {version}, {publisher}",
+    ]
+
+
+#: Common licence notices by SPDX name.  GNU licences differ in few words, so each version has its
+#: own, and those that name no version stand under the family's name.
 TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
@@ -43,12 +59,16 @@ TEMPLATES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
         "is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     ],
-    "GPL-3.0": [
-        "licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License",
-    ],
-    "GPL-2.0": ["licensed under the GNU General Public License, version 2"],
+    "GPL": _gnu_notices("General Public License"),
+    "GPL-1.0": _gnu_notices("General Public License", "1"),
+    "GPL-2.0": _gnu_notices("General Public License", "2"),
+    "GPL-3.0": _gnu_notices("General Public License", "3"),
+    "LGPL": _gnu_notices("Lesser General Public License"),
+    "LGPL-2.0": _gnu_notices("Library General Public License", "2"),
+    "LGPL-2.1": _gnu_notices("Lesser General Public License", "2.1"),
+    "LGPL-3.0": _gnu_notices("Lesser General Public License", "3"),
+    "AGPL": _gnu_notices("Affero General Public License"),
+    "AGPL-3.0": _gnu_notices("Affero General Public License", "3"),
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
@@ -56,7 +76,10 @@ TEMPLATES = {
     "All rights reserved": ["All rights reserved"],
 }
 #: Identifiers in SPDX lines where they aren't the name above; none for what isn't a licence.
-IDENTIFIERS = {"BSD": ["BSD-2-Clause", "BSD-3-Clause"], "All rights reserved": []}
+IDENTIFIERS = {
+    "BSD": ["BSD-2-Clause", "BSD-3-Clause"],
+    **dict.fromkeys(["GPL", "LGPL", "AGPL", "All rights reserved"], []),
+}
 for _name, _texts in TEMPLATES.items():
     _texts += [f"SPDX-License-Identifier: {_id}" for _id in IDENTIFIERS.get(_name, [_name])]
 
@@ -108,7 +131,8 @@ class LicenseIndex:
         return found
 
     def matches(self, shingles: np.ndarray) -> list[tuple[int, int, float, str]]:
-        """(first shingle, last shingle, containment, name), the best where several overlap."""
+        """(first shingle, last shingle, containment, name); of several that overlap, the one
+        with most shingles found, then with the fullest containment."""
         found = []
         for template, places in self.candidates(shingles).items():
             wanted, done = self.sets[template], -1
@@ -118,13 +142,13 @@ class LicenseIndex:
                 first = max(0, at - len(wanted) // 5)
                 stretch = shingles[first : at + len(wanted) * 6 // 5 + 1]
                 here = np.flatnonzero(np.isin(stretch, wanted))
-                share = len(np.unique(stretch[here])) / len(wanted)
-                if share >= LEAST:
+                held = len(np.unique(stretch[here]))
+                if held / len(wanted) >= LEAST:
                     done = first + int(here[-1])
-                    found.append((first + int(here[0]), done, share, self.names[template]))
-        found.sort(key=lambda m: (m[0] - m[1], -m[2], m))
+                    match = (first + int(here[0]), done, held / len(wanted), self.names[template])
+                    found.append((-held, -match[2], match))
         best: list[tuple[int, int, float, str]] = []
-        for match in found:
+        for _, _, match in sorted(found):
             if all(match[1] < other[0] or other[1] < match[0] for other in best):
                 best.append(match)
         return sorted(best)
