@@ -23,9 +23,14 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any text in a language."""
-    found = label_languages(docs, learn_languages(docs)).where(F.col("lang_pred") == UNKNOWN)
-    return _without(docs, found)
+    """Drop documents without any text in a language.
+
+    A text with letters stays also where no label tells its language.  Whole rows pass
+    through the labelling, so each is judged by its own text.
+    """
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    found = label_languages(rows, learn_languages(docs), id_col="row")
+    return found.where((F.col("lang_pred") != UNKNOWN) | F.col("row.text").rlike(r"\p{L}")).select("row.*")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

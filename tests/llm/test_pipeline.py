@@ -29,3 +29,15 @@ def test_stages_take_effect(spark, tmp_path):
     assert {row.text for row in docs.collect()} == {text, "mail <EMAIL> now", "no id here"}
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.count() == 3 and packed.select("sequence_id").distinct().count() == 1
+
+
+def documents(spark, rows):
+    data = [(i, t, None, "s", len(t or "")) for i, t in rows]
+    return spark.createDataFrame(data, "doc_id long, text string, lang string, source string, n_chars long")
+
+
+def test_documents_without_any_label_stay(spark):
+    docs = documents(spark, [(1, "the house"), (2, "дом"), (3, None), (4, "12 34"), (5, ""), (6, "one"), (6, None)])
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert kept.dtypes == docs.dtypes
+    assert sorted((row.doc_id, row.text) for row in kept.collect()) == [(1, "the house"), (2, "дом"), (6, "one")]
