@@ -3,9 +3,9 @@
 Patterns find e-mail addresses, IP addresses, card and phone numbers.  They miss
 what is written apart from its usual surroundings, such as a card number directly
 followed by another.  So every word with a digit or an @ is also a node of a
-conditional random field.  Neighbouring words share a potential, and so do
-repetitions of a word however far apart; loopy message passing then labels them
-alike within a document.
+conditional random field.  Neighbouring words share a potential.  All occurrences
+of a word in a document are tied to one further node, so they influence each other
+equally however many lie between them; loopy message passing then labels them alike.
 """
 
 from __future__ import annotations
@@ -33,6 +33,10 @@ SPANS = "array<struct<kind:string,start:int,end:int,by_pattern:boolean>>"
 
 #: Log-potentials for equal labels of neighbours and of repeated words.
 NEIGHBOUR, REPEATED = 0.5, 2.0
+#: Log-potential between an occurrence and its word's node: two such steps, summed over the
+#: labels in the middle, favour equal labels just as one step of REPEATED does.
+_ODDS, _OTHERS = np.exp(REPEATED), len(KINDS)
+TIED = float(np.log(_ODDS + np.sqrt(_ODDS**2 + (_OTHERS - 1) * _ODDS - _OTHERS)))
 ROUNDS = 10
 FEATURES = 9
 
@@ -168,17 +172,19 @@ def added_spans(text: str, known: list[tuple[int, int, int]], weights: np.ndarra
     words = _words(text)
     if not words:
         return []
-    edges, strength, last = [], [], {}
+    edges, strength, places = [], [], {}
     for i, (start, _, word) in enumerate(words):
         if i and start - words[i - 1][1] <= 1:
             edges.append((i - 1, i))
             strength.append(NEIGHBOUR)
         same = _digits(word) if "@" not in word else word.lower()
-        if same in last:
-            edges.append((last[same], i))
-            strength.append(REPEATED)
-        last[same] = i
+        places.setdefault(same, []).append(i)
+    repeated = [own for own in places.values() if len(own) > 1]
+    for node, own in enumerate(repeated, len(words)):
+        edges += [(i, node) for i in own]
+        strength += [TIED] * len(own)
     unary = _bits(np.array([_features(word) for _, _, word in words])) @ weights
+    unary = np.vstack([unary, np.zeros((len(repeated), unary.shape[1]))])
     for i, (start, end, _) in enumerate(words):
         for kind, a, b in known:
             if a < end and start < b:
