@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casefunnel.llm.exact_duplicates import exact_duplicates
@@ -17,9 +17,16 @@ from casefunnel.session import checkpoint_dir
 from casefunnel.sources.tables import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id isn't rejected; rows without an id stay."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _row_ids(docs: DataFrame) -> Column:
+    """An id of each row, in the order of ``doc_id``, for rows of different texts.
+
+    That is ``doc_id`` itself, unless it repeats or is missing somewhere; then the text's
+    hash is added, and rows without an id come last.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return F.col("doc_id")
+    ordered = F.lpad(F.hex(F.col("doc_id").cast("long").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0")
+    return F.concat(F.coalesce(ordered, F.lit("none")), F.lit("-"), F.sha2("text", 256))
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,13 +41,18 @@ def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each text, the one with the smallest id, and repeated rows once."""
-    return _without(docs, exact_duplicates(docs).where("not kept")).distinct()
+    """Keep one row of each text, with the smallest id that any of them has."""
+    rejected = exact_duplicates(docs).where("not kept").select(F.col("doc_id").alias("id"), F.col("text_sha256").alias("hash"))
+    hashed = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    same_row = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_sha256") == F.col("hash"))
+    return hashed.join(rejected, same_row, "left_anti").dropDuplicates(["text_sha256"]).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group sharing 80 % of their five-word shingles."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    rows = docs.withColumn("row_id", _row_ids(docs))
+    rejected = near_duplicates(rows, id_col="row_id").where("not kept")
+    return rows.join(rejected, "row_id", "left_anti").select(docs.columns)
 
 
 def mask_private_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

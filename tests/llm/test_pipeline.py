@@ -41,3 +41,14 @@ def test_documents_without_any_label_stay(spark):
     kept = corpus_pipeline.identify_languages(spark, docs, "")
     assert kept.dtypes == docs.dtypes
     assert sorted((row.doc_id, row.text) for row in kept.collect()) == [(1, "the house"), (2, "дом"), (6, "one")]
+
+
+def test_only_the_copies_of_a_repeated_id_go(spark):
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(120)]
+    a, b, c = " ".join(words), " ".join(words[::-1]), " ".join(words[::2])
+    docs = documents(spark, [(3, a), (5, a), (5, b), (5, b), (None, a), (None, c), (None, c)])
+    kept = corpus_pipeline.drop_exact_duplicates(spark, docs, "").collect()
+    assert {(row.doc_id, row.text) for row in kept} == {(3, a), (5, b), (None, c)} and len(kept) == 3
+    near = [(-2, b + " x"), (3, a), (5, a + " x"), (5, b), (10, c), (None, a + " y"), (None, c + " y"), (None, "alone")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, near), "").collect()
+    assert {(row.doc_id, row.text) for row in kept} == {near[0], near[1], near[4], near[7]} and len(kept) == 4
