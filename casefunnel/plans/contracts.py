@@ -5,7 +5,8 @@ its terms come from the consultation that closed it, else from the archive of ol
 contracts, else only a scraped case tells of it.  A *CRM* contract is a matter.
 Both are first gathered as whole records (terms, case, client, web form, screening)
 and then read into the shared layout, so each source table is joined once and a case
-number can appear only once among the legacy contracts.
+number can appear only once among the legacy contracts.  A contract without a case
+number is known by its own record and never meets another.
 
 Case types, the case timeline, client records and the archive are optional inputs;
 what nobody recorded is NULL.
@@ -69,7 +70,7 @@ CONTRACT_COLUMNS = [
 
 #: What a legacy contract says, whoever recorded it.
 TERMS = [
-    ("decision_id", "bigint"), ("form_id", "bigint"), ("consultant_id", "bigint"), ("bundle", "boolean"),
+    ("decision_id", "bigint"), ("archive_id", "bigint"), ("form_id", "bigint"), ("consultant_id", "bigint"), ("bundle", "boolean"),
     ("price", MONEY_TYPE), ("deposit", MONEY_TYPE), ("first_payment", MONEY_TYPE),
     ("deposit_received", "timestamp_ntz"), ("consulted_on", "date"), ("signed_on", "date"),
     ("consultant", "string"), ("author", "string"), ("caller", "string"), ("numbered_before", "boolean"),
@@ -93,6 +94,11 @@ def passed_screening_per_form(screenings: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- legacy contracts
 
 
+def given(number: str | Column) -> Column:
+    """A case number, or NULL where it is blank, so that blank ones don't join."""
+    return F.when(F.trim(number) != "", F.col(number) if isinstance(number, str) else number)
+
+
 def _terms(df: DataFrame, number: Column, values: dict[str, Column], name: str) -> DataFrame:
     keyed = conform(df, {"case_number": number, **values}, [("case_number", "string"), *TERMS])
     return keyed.select("case_number", F.struct(*[field for field, _ in TERMS]).alias(name))
@@ -109,7 +115,7 @@ def decided_terms(decisions, case_numbers, staff, case_types=None) -> DataFrame:
         "consultant": "consulted_by_id", "author": "contract_coordinator_author",
         "caller": "contract_coordinator_calls_assigned",
     })
-    number = F.col("numbered.case_number")
+    number = given("numbered.case_number")
     same_name = {c: F.col(c) for c in ("consultant", "author", "caller")}
     return _terms(df, number, same_name | {
         "decision_id": F.col("id"), "form_id": F.col("submission_id"),
@@ -130,7 +136,8 @@ def decided_terms(decisions, case_numbers, staff, case_types=None) -> DataFrame:
 def archived_terms(archive: DataFrame) -> DataFrame:
     """(case_number, archived): terms kept in the archive of older contracts."""
     family = F.col("attorney_code") == params.FAMILY_ATTORNEY_CODE
-    return _terms(archive, F.col("case_identifier"), {
+    return _terms(archive, given("case_identifier"), {
+        "archive_id": F.col("id"),
         "price": parse_money("contract_total"),
         "deposit": parse_money(F.coalesce("deposit_amount", "initial_deposit")),
         "first_payment": parse_money("initial_deposit"), "signed_on": F.col("signing_date"),
@@ -143,11 +150,13 @@ def archived_terms(archive: DataFrame) -> DataFrame:
 
 
 def numbered_cases(cases, submissions, billing, timeline=None) -> DataFrame:
-    """(case_number, file): the first scraped case of each number with its newest
-    status, its bills and the client's first form, if that came no later than the case."""
+    """(case_number, file): the first scraped case of each number, and every case without
+    one, with its newest status, its bills and the client's first form, if that came no
+    later than the case."""
+    named = cases.withColumn("number", given(trim_chars("case_number_identifier", "-")))
     df = first_per_key(
-        cases.withColumn("number", trim_chars("case_number_identifier", "-")),
-        ["number"], [F.col("created_at").asc_nulls_last(), F.col("id").asc()],
+        named.withColumn("unnumbered", F.when(F.col("number").isNull(), F.col("id"))),
+        ["number", "unnumbered"], [F.col("created_at").asc_nulls_last(), F.col("id").asc()],
     ).withColumn("client_id", json_long("client"))
     newest = None if timeline is None else latest_case_status(cases, timeline)
     df = attach(df, "newest", newest, F.col("id"), "case_id", absent="status:string")

@@ -48,7 +48,7 @@ MEASURES = [
     ("bundle", "boolean"), ("client_zip", "string"), ("screener", "string"), ("call_type", "string"),
     ("lm_strategy_specialist", "string"), ("sd_consulted_by_id", "bigint"), ("matter_number", "string"),
     ("iolta_transactions_total", MONEY_TYPE), ("contract_signed_date", "timestamp_ntz"),
-    ("crm_intake_url", "string"), ("client_account_number", "string"),
+    ("crm_intake_url", "string"), ("client_account_number", "string"), ("record", "string"),
 ]
 
 #: Columns that revenue names differently from the contract list.
@@ -92,9 +92,10 @@ def _legacy_measures() -> dict[str, Column]:
     return {
         "case_name": F.col("file.name"), "collected": cap_amount("file.paid", "terms.deposit"),
         "transactions_running_total": F.coalesce("month.receipts", F.lit(0)),
-        "bundle": F.col("terms.bundle"), "client_zip": F.col("form.zip_code"),
+        "bundle": F.col("terms.bundle"), "client_zip": F.coalesce("person.zip_mailing", "form.zip_code"),
         "screener": F.col("screening.screener_owner"), "call_type": F.col("screening.call_type"),
         "sd_consulted_by_id": F.col("terms.consultant_id"),
+        "record": F.concat_ws(":", "terms.decision_id", "terms.archive_id", "file.id"),
     }
 
 
@@ -110,7 +111,7 @@ def _crm_measures() -> dict[str, Column]:
         "sd_consulted_by_id": F.col("decision.consulted_by_id"),
         "matter_number": F.col("matter_number"), "contract_signed_date": F.col("intake_signed_date"),
         "crm_intake_url": record_url(params.CRM_INTAKE_URL, "intake_id", params.CRM_URL_SUFFIX),
-        "client_account_number": F.col("client_account_number"),
+        "client_account_number": F.col("client_account_number"), "record": F.col("id"),
     }
 
 
@@ -118,11 +119,12 @@ def case_revenue(
     legacy: DataFrame, crm: DataFrame, cases: DataFrame, billing: DataFrame, staff: DataFrame,
     office_zips: DataFrame, contract_numbers: DataFrame | None = None, paralegals: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per case number with collections, opening-month receipts, office and staff.
+    """One row per case number, and per contract without one, with collections,
+    opening-month receipts, office and staff.
 
     ``legacy`` and ``crm`` are gathered contracts; the matters among them carry
-    ``iolta_deposits_total`` (see trust deposits).  The office comes from the client's own
-    zip code in the CRM, else from the web form.  ``paralegals`` is (case_id,
+    ``iolta_deposits_total`` (see trust deposits).  The office comes from the zip code in
+    the client's own record, else from the web form.  ``paralegals`` is (case_id,
     paralegal_assigned), as from the first file review assignee; ``contract_numbers`` is
     (case_holder_id, contract_number).  Of several rows of a case number CRM rows come
     first, then the latest opening date, then the other columns in order.
@@ -150,10 +152,11 @@ def case_revenue(
         "office_code": office_rule(F.col("office_code"), F.col("cl_opening_case_date")),
         "crm_matter_url": record_url(params.CRM_MATTER_URL, "crm_account_id", params.CRM_URL_SUFFIX),
     }
-    df = df.select(*[values.get(c, F.col(c)).alias(c) for c in REVENUE_COLUMNS])
+    unnumbered = F.when(F.col("case_number").isNull(), F.col("record")).alias("unnumbered")
+    df = df.select(*[values.get(c, F.col(c)).alias(c) for c in REVENUE_COLUMNS], unnumbered)
     order = [F.col("crm_id").isNull(), F.col("case_created_at").desc_nulls_last()]
     order += [F.col(c).asc_nulls_last() for c in REVENUE_COLUMNS if c != "case_number"]
-    return first_per_key(df, ["case_number"], order)
+    return first_per_key(df, ["case_number", "unnumbered"], order).drop("unnumbered")
 
 
 def with_trust_totals(matters: DataFrame, payments: DataFrame) -> DataFrame:

@@ -39,7 +39,11 @@ def test_business_review_infers_blank_departments(spark, sf001):
 def test_case_revenue_one_row_per_case_number(spark, sf001):
     cr = revenue.case_revenue_from(spark, sf001)
     assert cr.columns == revenue.REVENUE_COLUMNS and len(cr.columns) == 46
-    assert cr.count() == cr.select("case_number").distinct().count()
+    numbered = cr.where("case_number is not null")
+    assert numbered.count() == numbered.select("case_number").distinct().count()
+    unnumbered = contracts.contract_list_from(spark, sf001).where("case_number is null")
+    got, listed = cr.where("case_number is null"), [unnumbered.count(), unnumbered.agg(F.sum("sd_contract_total_price")).first()[0]]
+    assert [got.count(), got.agg(F.sum("sd_contract_total_price")).first()[0]] == listed and listed[0] > 1
     bad = cr.where(F.col("deposit_running_total") + F.col("remaining_balance")
                    != F.coalesce("sd_opening_deposit", F.lit(0)))
     assert bad.count() == 0
@@ -200,6 +204,36 @@ def test_revenue_of_a_case_and_the_people_around_it(office):
     assert len(rows) == 6
 
 
+def test_contracts_without_a_case_number_all_stay(spark, sf001, office):
+    """Two made-up matters, archived contracts, scraped cases and decisions that nobody numbered.
+
+    The money of a consultation is counted with its case numbers, so without one it is 0.
+    """
+    archive = _rows(
+        spark, loaders.table(spark, sf001, "legacy_contracts").schema,
+        {"id": 1, "contract_total": "$100.00"}, {"id": 2, "case_identifier": " ", "contract_total": "200"})
+    day = dt.datetime(2024, 3, 5, 10)
+    case = {"created_at": day, "contract_total": "$10.00"}
+    cases = _rows(
+        spark, office["cases"].schema, case | {"id": 1}, case | {"id": 2, "case_number_identifier": "-"},
+        {"id": 3, "client": '{"id": 5}', "case_number_identifier": "9-1", "created_at": day})
+    price = {"status_id": 1, "contract_price": Decimal(1000)}
+    decisions = _rows(spark, office["decisions"].schema, price | {"id": 1}, price | {"id": 2})
+    people = _rows(spark, loaders.table(spark, sf001, "people").schema, {"id": 5, "zip_mailing": "60601-0001"})
+    matters = _rows(
+        spark, schemas.MATTERS, {"id": "M1", "contract_total": Decimal(10000)}, {"id": "M2", "contract_total": Decimal(10000)})
+    tables = {name: office[name] for name in ("submissions", "screenings", "staff")}
+    empty = office["case_numbers"].limit(0)
+    legacy = contracts.legacy_contracts(
+        decisions, **tables, case_numbers=empty, cases=cases, billing=office["billing"], people=people, archive=archive)
+    crm = contracts.crm_contracts(matters, decisions=decisions, intakes=office["intakes"], **tables)
+    found = revenue.case_revenue(legacy, crm, cases, office["billing"], office["staff"], office["office_zips"])
+    for report in (contracts.contract_list(legacy, crm), found):
+        unnumbered = report.where("case_number is null")
+        assert unnumbered.count() == 8 and unnumbered.agg(F.sum("sd_contract_total_price")).first()[0] == 20320
+    assert found.where("case_number = '9-1'").first()["office_code"] == "SAT"  # the client never filled in a form
+
+
 def test_the_strategist_is_found_by_email_in_any_case(office):
     found = consultations.crm_consultations(*[office[t] for t in (
         "intakes", "matters", "submissions", "screenings", "decisions", "staff")]).collect()
