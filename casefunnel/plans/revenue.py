@@ -95,7 +95,7 @@ def _legacy_measures() -> dict[str, Column]:
         "bundle": F.col("terms.bundle"), "client_zip": F.coalesce("person.zip_mailing", "form.zip_code"),
         "screener": F.col("screening.screener_owner"), "call_type": F.col("screening.call_type"),
         "sd_consulted_by_id": F.col("terms.consultant_id"),
-        "record": F.concat_ws(":", "terms.decision_id", "terms.archive_id", "file.id"),
+        "record": F.to_json(F.struct("terms.decision_id", "terms.archive_id", "file.id")),
     }
 
 

@@ -37,11 +37,11 @@ def test_business_review_infers_blank_departments(spark, sf001):
 
 
 def test_case_revenue_one_row_per_case_number(spark, sf001):
-    cr = revenue.case_revenue_from(spark, sf001)
+    cr = revenue.case_revenue_from(spark, sf001).cache()
     assert cr.columns == revenue.REVENUE_COLUMNS and len(cr.columns) == 46
     numbered = cr.where("case_number is not null")
     assert numbered.count() == numbered.select("case_number").distinct().count()
-    unnumbered = contracts.contract_list_from(spark, sf001).where("case_number is null")
+    unnumbered = contracts.contract_list_from(spark, sf001).where("case_number is null").cache()
     got, listed = cr.where("case_number is null"), [unnumbered.count(), unnumbered.agg(F.sum("sd_contract_total_price")).first()[0]]
     assert [got.count(), got.agg(F.sum("sd_contract_total_price")).first()[0]] == listed and listed[0] > 1
     bad = cr.where(F.col("deposit_running_total") + F.col("remaining_balance")
@@ -228,8 +228,9 @@ def test_contracts_without_a_case_number_all_stay(spark, sf001, office):
         decisions, **tables, case_numbers=empty, cases=cases, billing=office["billing"], people=people, archive=archive)
     crm = contracts.crm_contracts(matters, decisions=decisions, intakes=office["intakes"], **tables)
     found = revenue.case_revenue(legacy, crm, cases, office["billing"], office["staff"], office["office_zips"])
+    found = found.cache()
     for report in (contracts.contract_list(legacy, crm), found):
-        unnumbered = report.where("case_number is null")
+        unnumbered = report.where("case_number is null").cache()
         assert unnumbered.count() == 8 and unnumbered.agg(F.sum("sd_contract_total_price")).first()[0] == 20320
     assert found.where("case_number = '9-1'").first()["office_code"] == "SAT"  # the client never filled in a form
 
