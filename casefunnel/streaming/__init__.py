@@ -1,9 +1,11 @@
 """Structured Streaming versions of the landing and sync jobs.
 
-Each job is one streaming query whose ``foreachBatch`` sink writes the
-batch's effect to ``<table>/batch=<batch id>``, replacing that folder if the
-batch runs again after a failure.  The effect of batch ``b`` is computed
-from batches before ``b`` only, so a re-run writes the same rows: together
-with the query checkpoint (the recorded progress) a restart neither loses
-nor repeats any effect.
+What a job remembers from batch to batch (which records it has landed, the newest
+state of each id) lies in Spark's state store and its checkpoint.  Landed rows are
+appended by Spark's file sink.  Synced tables are snapshots, one version per batch;
+a batch that runs again after a failure writes its version again.  So a restart
+neither loses nor repeats any effect.
+
+For tables of many millions of ids, keep the state on disk: set
+``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
 """

@@ -1,112 +1,64 @@
 """Opening-month trust deposits maintained as matters and payments stream in.
 
-Both exports are read as one stream: each record is carried as JSON text
-tagged with its kind, so every micro-batch is applied in one place and in
-one order.  Of every matter and payment only the newest extract counts, so a
-second arrival of a payment never counts twice.  Payments are kept by matter:
-a batch reads those of the matters it touches (matters that arrived, and
-matters that a payment now names or named before) and stores the new totals on
-the matters table.  A payment dated inside a closed month changes its matter's
-total when it arrives.
+Both exports are read as one stream, which keeps the newest extract of every matter
+and payment.  Each batch sums the payments of all matters anew: a payment that comes
+late, again, corrected or moved to another matter counts where and as it stands now.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from casefunnel import params
-from casefunnel.functions.columns import MONEY_TYPE
+from casefunnel.operators.merge import patch_columns
 from casefunnel.plans.patches import trust_deposits
-from casefunnel.schemas import CRM_MATTERS_RAW, CRM_PAYMENTS_RAW, MATTER_SYNC_COLUMNS
-from casefunnel.session import configure, scratch_root
-from casefunnel.sources.crm import dedupe, type_payments
-from casefunnel.streaming.batchlog import run_available, stream_source
-from casefunnel.streaming.state import BUCKETS, KeyedState
-from casefunnel.streaming.sync import MatterStreamSync
-
-KIND = "kind"
-PAYLOAD = "payload"
-TOTAL = "iolta_deposits_total"
+from casefunnel.plans.sync import first_table, flatten_matter, matter_filter
+from casefunnel.schemas import CRM_MATTERS_RAW, CRM_PAYMENTS_RAW, MATTERS
+from casefunnel.session import configure, materialize, scratch_root
+from casefunnel.sources.crm import KEY, type_matters, type_payments
+from casefunnel.sources.snapshots import read_snapshot, write_snapshot
+from casefunnel.streaming.runs import apply_batches, finish, stream_source
 
+TOTAL = "iolta_deposits_total"
 
-def tagged(stream: DataFrame, kind: str) -> DataFrame:
-    return stream.select(F.lit(kind).alias(KIND), F.to_json(F.struct("*")).alias(PAYLOAD))
 
+def newest_records(matters: DataFrame, payments: DataFrame) -> DataFrame:
+    """(is_matter, id, newest): each record's latest extract as a struct with its ``matter`` or ``payment`` fields."""
+    def records(df: DataFrame, name: str) -> DataFrame:
+        fields = F.struct(*[c for c in df.columns if c not in KEY]).alias(name)
+        return df.select(F.lit(name == "matter").alias("is_matter"), *KEY, fields)
 
-def untag(batch: DataFrame, kind: str, schema) -> DataFrame:
-    parsed = batch.where(F.col(KIND) == kind).select(F.from_json(PAYLOAD, schema).alias("r"))
-    return parsed.select("r.*")
+    both = records(matters, "matter").unionByName(records(payments, "payment"), allowMissingColumns=True)
+    return both.groupBy("is_matter", "id").agg(F.max(F.struct("extracted_at", "matter", "payment")).alias("newest"))
 
 
 class TrustDepositStream:
-    """Keeps three tables: the matters, the payments by matter, and each payment's last matter."""
+    """Keeps the matters table with its trust totals, as snapshots under ``<root>/table``."""
 
-    def __init__(self, root: str, min_open_date=params.TRUST_MIN_OPEN_DATE, buckets: int = BUCKETS):
+    def __init__(self, root: str, min_open_date=params.TRUST_MIN_OPEN_DATE):
         self.root = root.rstrip("/")
+        self.table_root = f"{self.root}/table"
         self.min_open_date = min_open_date
-        self.buckets = buckets
-        self.arrivals = MatterStreamSync(f"{self.root}/arrivals", buckets)
-        self._states = None
-
-    def states(self, spark: SparkSession) -> tuple[KeyedState, KeyedState, KeyedState]:
-        """Matters with their stored total, payments by matter, and where each payment was last."""
-        if self._states is None:
-            payment = type_payments(spark.createDataFrame([], CRM_PAYMENTS_RAW))
-            matter = StructType(list(self.arrivals.state(spark).schema.fields)).add(TOTAL, MONEY_TYPE)
-            where = payment.select("id", "extracted_at", "matter_id").schema
-            self._states = (
-                KeyedState(f"{self.root}/matters", matter, buckets=self.buckets),
-                KeyedState(f"{self.root}/payments", payment.schema, ["matter_id", "id"], "matter_id", self.buckets),
-                KeyedState(f"{self.root}/last-matters", where, buckets=self.buckets),
-            )
-        return self._states
-
-    def _payment_changes(self, incoming: DataFrame, last: DataFrame) -> DataFrame:
-        """Payments newer than what is known, with ``left``: the matter that a payment no longer names."""
-        fields = [c for c in incoming.columns if c not in ("id", "extracted_at")]
-        newest = incoming.groupBy("id").agg(F.max(F.struct("extracted_at", *fields)).alias("r")).select("id", "r.*")
-        known = last.select("id", F.col("extracted_at").alias("known_at"), F.col("matter_id").alias("left"))
-        newer = F.col("known_at").isNull() | (F.col("extracted_at") > F.col("known_at"))
-        moved = F.when(~F.col("left").eqNullSafe(F.col("matter_id")), F.col("left"))
-        return newest.join(known, "id", "left").where(newer).withColumn("left", moved).drop("known_at")
-
-    def sink(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        configure(spark)
-        matters, payments, last_matters = self.states(spark)
-        batch = batch.persist()
-        arrived = untag(batch, "matter", CRM_MATTERS_RAW)
-        self.arrivals.sink(arrived, batch_id)
-
-        incoming = type_payments(dedupe(untag(batch, "payment", CRM_PAYMENTS_RAW))).persist()
-        changed = self._payment_changes(
-            incoming, last_matters.newest(spark, before=batch_id, only=incoming)).persist()
-        last_matters.write(changed, batch_id)
-        # A payment without a status counts nowhere: it takes the old matter's copy out.
-        gone = changed.where(F.col("left").isNotNull()).select("id", "extracted_at", F.col("left").alias("matter_id"))
-        entries = changed.drop("left").where(F.col("matter_id").isNotNull()).unionByName(gone, allowMissingColumns=True)
-        payments.write(entries, batch_id)
-
-        touched = arrived.select("id").unionByName(entries.select(F.col("matter_id").alias("id"))).distinct().persist()
-        now = batch_id + 1
-        current = self.arrivals.state(spark).newest(spark, before=now, only=touched)
-        paid = payments.newest(spark, before=now, only=touched.withColumnRenamed("id", "matter_id"))
-        totals = trust_deposits(current, paid.where(F.col("status").isNotNull()), self.min_open_date)
-        matters.write(current.join(totals.select("id", TOTAL), "id", "left"), batch_id)
-        for held in (touched, changed, incoming, batch):
-            held.unpersist()
 
     def run(self, spark: SparkSession, matters_source: str, payments_source: str,
             max_files: int | None = None) -> None:
-        m = tagged(stream_source(spark, matters_source, CRM_MATTERS_RAW, max_files), "matter")
-        p = tagged(stream_source(spark, payments_source, CRM_PAYMENTS_RAW, max_files), "payment")
-        run_available(m.unionByName(p), self.sink, f"{self.root}/_checkpoint")
+        configure(spark)
+        matters = type_matters(stream_source(spark, matters_source, CRM_MATTERS_RAW, max_files))
+        accepted = flatten_matter(matters.where(matter_filter() & F.col("client").isNotNull()))
+        payments = type_payments(stream_source(spark, payments_source, CRM_PAYMENTS_RAW, max_files))
+        finish(apply_batches(newest_records(accepted, payments), "complete", self.sink, self.root))
+
+    def sink(self, newest: DataFrame, batch_id: int) -> None:
+        newest = materialize(newest)  # a batch may be read once only
+        matters = first_table(newest.where("is_matter").select("id", "newest.matter.*"), MATTERS)
+        payments = newest.where("not is_matter").select("id", "newest.extracted_at", "newest.payment.*")
+        totals = trust_deposits(matters, payments, self.min_open_date)
+        write_snapshot(patch_columns(matters, totals, ["id"], [TOTAL]), self.table_root, batch_id)
 
     def matters_table(self, spark: SparkSession) -> DataFrame:
-        """The streamed matters table with its stored trust totals."""
-        return self.states(spark)[0].newest(spark).select(*MATTER_SYNC_COLUMNS, TOTAL)
+        """The streamed matters table with its trust totals."""
+        return read_snapshot(spark, self.table_root)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """(id, open_date, iolta_deposits_total) of the matters opened since the first date that counts."""

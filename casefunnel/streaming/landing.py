@@ -3,32 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casefunnel.schemas import CRM_PAYMENTS_RAW
-from casefunnel.session import configure
-from casefunnel.sources.crm import land_payments
-from casefunnel.streaming.batchlog import BatchLog, run_available, stream_source
-
-KEY = ["id", "extracted_at"]
-
-
-def _new_rows(spark: SparkSession, log: BatchLog, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Rows not landed by an earlier batch.
-
-    Copies share ``extracted_at``, so only earlier rows inside the batch's
-    extract-time range are read; files are sorted by that time, so Parquet
-    statistics skip the rest.
-    """
-    micros = F.unix_micros("extracted_at")
-    bounds = rows.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
-    if bounds["lo"] is None:
-        return rows
-    earlier = log.read(spark, before=batch_id).where(
-        F.col("extracted_at").between(F.timestamp_micros(F.lit(bounds["lo"])),
-                                      F.timestamp_micros(F.lit(bounds["hi"])))
-    )
-    return rows.join(earlier.select(*KEY), KEY, "left_anti")
+from casefunnel.session import configure, scratch_root
+from casefunnel.sources.crm import KEY, land_payments
+from casefunnel.streaming.runs import append_new, finish, stream_source
 
 
 class PaymentLanding:
@@ -36,33 +15,21 @@ class PaymentLanding:
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.landed = None
-        self.rejects = None
-
-    def _logs(self, spark: SparkSession):
-        if self.landed is None:
-            empty = spark.createDataFrame([], CRM_PAYMENTS_RAW)
-            typed, rejected = land_payments(empty)
-            self.landed = BatchLog(f"{self.root}/landed", typed.schema)
-            self.rejects = BatchLog(f"{self.root}/quarantine", rejected.schema)
-        return self.landed, self.rejects
-
-    def sink(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        configure(spark)
-        landed, rejects = self._logs(spark)
-        typed, rejected = land_payments(batch)
-        typed = typed.persist()
-        landed.write(_new_rows(spark, landed, typed, batch_id), batch_id, sort_by="extracted_at")
-        rejects.write(_new_rows(spark, rejects, rejected, batch_id), batch_id)
-        typed.unpersist()
 
     def run(self, spark: SparkSession, source: str, max_files: int | None = None) -> None:
-        stream = stream_source(spark, source, CRM_PAYMENTS_RAW, max_files)
-        run_available(stream, self.sink, f"{self.root}/_checkpoint")
+        configure(spark)
+        typed, rejected = land_payments(stream_source(spark, source, CRM_PAYMENTS_RAW, max_files))
+        finish(append_new(typed, KEY, self.root, "landed"), append_new(rejected, KEY, self.root, "quarantine"))
 
     def table(self, spark: SparkSession) -> DataFrame:
-        return self._logs(spark)[0].read(spark).drop("batch")
+        return spark.read.parquet(f"{self.root}/landed")
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return self._logs(spark)[1].read(spark).drop("batch")
+        return spark.read.parquet(f"{self.root}/quarantine")
+
+
+def stream_payment_landing_from(spark: SparkSession, d: str) -> DataFrame:
+    """Stream the payment export through continuous landing; return the table."""
+    job = PaymentLanding(scratch_root(spark, "stream-payments"))
+    job.run(spark, f"{d.rstrip('/')}/crm_payments.parquet")
+    return job.table(spark)

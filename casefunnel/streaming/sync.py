@@ -1,147 +1,84 @@
 """Matter and intake syncs fed by a stream of extracts.
 
-Records may arrive in any order.  Each batch merges its records into the
-stored state by extract time, never by arrival: a matter keeps the state of
-its accepted record with the greatest ``extracted_at``; an intake keeps its
-first-loaded columns from the smallest and the rest from the greatest.
-Only ids whose state changed are written for the batch; the table is the
-newest state per id.  A batch reads only the stored state of the buckets its
-ids fall into.
+Records may arrive in any order.  An aggregation per id keeps the state by extract
+time, never by arrival: a matter has the state of its accepted record with the
+greatest ``extracted_at``; an intake has its first-loaded columns from the smallest
+and the rest from the greatest.  Each batch merges the states it changed into the
+next snapshot of the table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from casefunnel.plans.sync import intake_batch, matter_batch
-from casefunnel.schemas import (
-    CRM_INTAKES_RAW,
-    CRM_MATTERS_RAW,
-    INTAKE_COLUMNS,
-    INTAKE_FIRST_LOADED,
-    INTAKE_LATEST,
-    MATTER_SYNC_COLUMNS,
-)
+from casefunnel.operators.merge import upsert
+from casefunnel.plans.sync import first_table, flatten_matter, intake_batch, matter_batch, matter_filter
+from casefunnel.schemas import CRM_INTAKES_RAW, CRM_MATTERS_RAW, INTAKE_COLUMNS, INTAKES, MATTER_SYNC_COLUMNS, MATTERS
 from casefunnel.session import configure, scratch_root
-from casefunnel.sources.crm import dedupe, type_intakes, type_matters
-from casefunnel.streaming.batchlog import BatchLog, run_available, stream_source
-from casefunnel.streaming.landing import PaymentLanding
-from casefunnel.streaming.state import BUCKETS, KeyedState
+from casefunnel.sources.crm import KEY, type_intakes, type_matters
+from casefunnel.sources.snapshots import read_snapshot, write_snapshot
+from casefunnel.streaming.runs import append_new, apply_batches, finish, snapshot_before, stream_source
+
+
+def newest_matters(typed: DataFrame) -> DataFrame:
+    """The newest accepted state of each matter, as an aggregation that streams can update."""
+    flat = flatten_matter(typed.where(matter_filter() & F.col("client").isNotNull()))
+    fields = [c for c in flat.columns if c not in KEY]
+    return flat.groupBy("id").agg(F.max(F.struct("extracted_at", *fields)).alias("newest")).select("id", "newest.*")
 
 
 class StreamSync:
-    """A streaming sync into keyed state."""
+    """A table kept current from a stream, as snapshots under ``<root>/table``."""
 
-    raw_schema = None
+    raw_schema = schema = columns = None
 
-    def __init__(self, root: str, buckets: int = BUCKETS):
+    def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.buckets = buckets
-        self._state = None
+        self.table_root = f"{self.root}/table"
 
-    def state(self, spark: SparkSession) -> KeyedState:
-        if self._state is None:
-            empty = self.typed(spark.createDataFrame([], self.raw_schema))
-            self._state = KeyedState(f"{self.root}/state", self.changed(empty, None).schema,
-                                     buckets=self.buckets)
-        return self._state
+    def states(self, raw: DataFrame) -> DataFrame:
+        raise NotImplementedError
 
     def run(self, spark: SparkSession, source: str, max_files: int | None = None) -> None:
-        stream = stream_source(spark, source, self.raw_schema, max_files)
-        run_available(stream, self.sink, f"{self.root}/_checkpoint")
-
-    def sink(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         configure(spark)
-        state = self.state(spark)
-        typed = self.typed(batch).persist()
-        stored = state.newest(spark, before=batch_id, only=typed)
-        self.write_side_outputs(batch, batch_id)
-        state.write(self.changed(typed, stored), batch_id)
-        typed.unpersist()
+        finish(*self.start(stream_source(spark, source, self.raw_schema, max_files)))
 
-    def write_side_outputs(self, batch: DataFrame, batch_id: int) -> None:
-        return None
+    def start(self, raw: DataFrame) -> list[StreamingQuery]:
+        return [apply_batches(self.states(raw), "update", self.sink, self.root)]
+
+    def sink(self, changed: DataFrame, batch_id: int) -> None:
+        spark, changed = changed.sparkSession, changed.select(*self.columns)
+        stored = snapshot_before(spark, self.table_root, batch_id)
+        merged = first_table(changed, self.schema) if stored is None else upsert(stored, changed, ["id"])
+        write_snapshot(merged, self.table_root, batch_id)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        return self.state(spark).newest(spark).select(*self.columns)
+        return read_snapshot(spark, self.table_root).select(*self.columns)
 
 
 class MatterStreamSync(StreamSync):
-    raw_schema = CRM_MATTERS_RAW
-    columns = MATTER_SYNC_COLUMNS
-
-    def __init__(self, root: str, buckets: int = BUCKETS):
-        super().__init__(root, buckets)
-        self._rejects = None
-
-    def typed(self, raw: DataFrame) -> DataFrame:
-        return type_matters(dedupe(raw))
-
-    def changed(self, typed: DataFrame, stored: DataFrame | None) -> DataFrame:
-        """Incoming states that are newer than the stored ones."""
-        incoming, _ = matter_batch(typed)
-        if stored is None:
-            return incoming
-        have = stored.select("id", F.col("extracted_at").alias("_stored_at"))
-        return incoming.join(have, "id", "left").where(
-            F.col("_stored_at").isNull() | (F.col("extracted_at") > F.col("_stored_at"))
-        ).drop("_stored_at")
-
-    def reject_log(self, spark: SparkSession) -> BatchLog:
-        if self._rejects is None:
-            empty = self.typed(spark.createDataFrame([], self.raw_schema))
-            self._rejects = BatchLog(f"{self.root}/quarantine", matter_batch(empty)[1].schema)
-        return self._rejects
-
-    def write_side_outputs(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        _, rejected = matter_batch(self.typed(batch))
-        log = self.reject_log(spark)
-        earlier = log.read(spark, before=batch_id).select("id", "extracted_at")
-        log.write(rejected.join(earlier, ["id", "extracted_at"], "left_anti"), batch_id)
+    """Also lists matters without a client, as they arrive."""
+
+    raw_schema, schema, columns = CRM_MATTERS_RAW, MATTERS, MATTER_SYNC_COLUMNS
+
+    def states(self, raw: DataFrame) -> DataFrame:
+        return newest_matters(type_matters(raw))
+
+    def start(self, raw: DataFrame) -> list[StreamingQuery]:
+        _, rejected = matter_batch(type_matters(raw))
+        return [*super().start(raw), append_new(rejected, KEY, self.root, "quarantine")]
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return self.reject_log(spark).read(spark).drop("batch")
+        return spark.read.parquet(f"{self.root}/quarantine")
 
 
 class IntakeStreamSync(StreamSync):
-    raw_schema = CRM_INTAKES_RAW
-    columns = INTAKE_COLUMNS
-
-    def typed(self, raw: DataFrame) -> DataFrame:
-        return type_intakes(dedupe(raw))
-
-    def changed(self, typed: DataFrame, stored: DataFrame | None) -> DataFrame:
-        """Merged states of the ids the batch touches, when they change."""
-        incoming = intake_batch(typed)
-        if stored is None:
-            return incoming
-        s = stored.select(
-            "id",
-            F.struct(F.col("first_extracted_at").alias("at"), *INTAKE_FIRST_LOADED).alias("sf"),
-            F.struct(F.col("last_extracted_at").alias("at"), *INTAKE_LATEST).alias("sl"),
-        )
-        i = incoming.select(
-            "id",
-            F.struct(F.col("first_extracted_at").alias("at"), *INTAKE_FIRST_LOADED).alias("nf"),
-            F.struct(F.col("last_extracted_at").alias("at"), *INTAKE_LATEST).alias("nl"),
-        )
-        j = i.join(s, "id", "left")
-        first = F.when(F.col("sf").isNull() | (F.col("nf.at") < F.col("sf.at")), F.col("nf")).otherwise(
-            F.col("sf"))
-        last = F.when(F.col("sl").isNull() | (F.col("nl.at") > F.col("sl.at")), F.col("nl")).otherwise(
-            F.col("sl"))
-        changed = F.col("sf").isNull() | (F.col("nf.at") < F.col("sf.at")) | (F.col("nl.at") > F.col("sl.at"))
-        merged = j.where(changed).select("id", first.alias("f"), last.alias("l"))
-        return merged.select(
-            "id",
-            *[F.col(f"f.{c}").alias(c) if c in INTAKE_FIRST_LOADED else F.col(f"l.{c}").alias(c)
-              for c in INTAKE_COLUMNS if c != "id"],
-            F.col("f.at").alias("first_extracted_at"),
-            F.col("l.at").alias("last_extracted_at"),
-        )
+    raw_schema, schema, columns = CRM_INTAKES_RAW, INTAKES, INTAKE_COLUMNS
+
+    def states(self, raw: DataFrame) -> DataFrame:
+        return intake_batch(type_intakes(raw))
 
 
 def stream_matter_sync_from(spark: SparkSession, d: str) -> DataFrame:
@@ -156,11 +93,3 @@ def stream_intake_sync_from(spark: SparkSession, d: str) -> DataFrame:
     job = IntakeStreamSync(scratch_root(spark, "stream-intakes"))
     job.run(spark, f"{d.rstrip('/')}/crm_intakes.parquet")
     return job.table(spark)
-
-
-def stream_payment_landing_from(spark: SparkSession, d: str) -> DataFrame:
-    """Stream the payment export through continuous landing; return the table."""
-    job = PaymentLanding(scratch_root(spark, "stream-payments"))
-    job.run(spark, f"{d.rstrip('/')}/crm_payments.parquet")
-    return job.table(spark)
-

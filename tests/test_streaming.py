@@ -6,9 +6,8 @@ import pyarrow.parquet as pq
 from casefunnel.plans import loaders, patches, sync
 from casefunnel.schemas import CRM_MATTERS_RAW, CRM_PAYMENTS_RAW, INTAKE_COLUMNS, MATTER_SYNC_COLUMNS
 from casefunnel.sources.crm import land_payments
-from casefunnel.streaming.deposits import TrustDepositStream, tagged
+from casefunnel.streaming.deposits import TrustDepositStream
 from casefunnel.streaming.landing import PaymentLanding
-from casefunnel.streaming.state import KeyedState
 from casefunnel.streaming.sync import IntakeStreamSync, MatterStreamSync
 from tests.oracle import spark_rows
 
@@ -79,13 +78,26 @@ def test_payment_landing_copies_far_apart_and_replayed_batch(spark, sf0001, scra
     typed, rejected = land_payments(raw)
     _same(job.table(spark), typed)
     _same(job.quarantine(spark), rejected)
-    # Replaying a batch (as after a failure before the checkpoint commit)
-    # rewrites the same rows.
-    last = job._logs(spark)[0].batches(spark)[-1]
-    job.sink(spark.read.parquet(paths[-1]), last)
+    PaymentLanding(f"{scratch_dir}/payments").run(spark, live)
     _same(job.table(spark), typed)
 
 
+def test_a_batch_stopped_before_its_commit_runs_again(spark, sf0001, scratch_dir):
+    """Without the note that a batch is done, Spark passes the same batch to the job once more."""
+    paths = split_arrivals(f"{sf0001}/crm_matters.parquet", f"{scratch_dir}/all", 3, "round_robin")
+    live = f"{scratch_dir}/live"
+    stage(paths, live, 3)
+    job = MatterStreamSync(f"{scratch_dir}/matters")
+    job.run(spark, live, max_files=1)
+    before = spark_rows(job.table(spark))
+    done = f"{scratch_dir}/matters/_checkpoint/table/commits"
+    last = max(int(name) for name in os.listdir(done) if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{done}/{name}")
+    job.run(spark, live, max_files=1)
+    assert os.path.exists(f"{done}/{last}") and spark_rows(job.table(spark)) == before
+
+
 def test_trust_deposits_stream_with_late_payments(spark, sf0001, scratch_dir):
     m = split_arrivals(f"{sf0001}/crm_matters.parquet", f"{scratch_dir}/m_all", 3, "newest_first")
     p = split_arrivals(f"{sf0001}/crm_payments.parquet", f"{scratch_dir}/p_all", 3, "round_robin")
@@ -109,29 +121,13 @@ def test_payment_that_moves_leaves_its_old_matter(spark, scratch_dir):
     job = TrustDepositStream(f"{scratch_dir}/deposits")
     matter = {"client": {}, "open_date": "2025-01-10", "created_date": "2025-01-10T00:00:00.000+0000"}
     at = lambda day: dt.datetime(2025, 2, day)
-    matters = spark.createDataFrame([matter | {"id": i, "extracted_at": at(1)} for i in "ab"], CRM_MATTERS_RAW)
-
-    def payment(matter_id, day):
+    spark.createDataFrame([matter | {"id": i, "extracted_at": at(1)} for i in "ab"], CRM_MATTERS_RAW).write.parquet(
+        f"{scratch_dir}/matters")
+    totals = []
+    for matter_id, day in (("a", 1), ("b", 3), ("a", 2)):
         row = {"id": "p", "matter_id": matter_id, "amount": 10.0, "payment_date": "2025-01-11",
                "status": "Completed", "invoice_type": "Matter Fee", "extracted_at": at(day)}
-        return tagged(spark.createDataFrame([row], CRM_PAYMENTS_RAW), "payment")
-
-    totals = []
-    for batch, rows in enumerate([tagged(matters, "matter").unionByName(payment("a", 1)), payment("b", 3), payment("a", 2)]):
-        job.sink(rows, batch)
+        spark.createDataFrame([row], CRM_PAYMENTS_RAW).write.mode("append").parquet(f"{scratch_dir}/payments")
+        job.run(spark, f"{scratch_dir}/matters", f"{scratch_dir}/payments")
         totals.append({r["id"]: int(r["iolta_deposits_total"]) for r in job.table(spark).collect()})
     assert totals == [{"a": 10, "b": 0}, {"a": 0, "b": 10}, {"a": 0, "b": 10}]
-
-
-def test_state_folds_and_reads_only_touched_buckets(spark, scratch_dir):
-    rows = lambda *pairs: spark.createDataFrame(list(pairs), "id long, v long")
-    state = KeyedState(f"{scratch_dir}/state", rows((0, 0)).schema, buckets=4, fold_every=2)
-    for batch in range(5):
-        state.write(rows((batch, batch), (100, batch)), batch)
-    want = [(b, b) for b in range(5)] + [(100, 4)]
-    assert sorted(map(tuple, state.newest(spark).collect())) == want
-    state.write(rows((4, 4), (100, 4)), 4)
-    assert sorted(map(tuple, state.newest(spark).collect())) == want
-    assert [tuple(r) for r in state.newest(spark, before=4, only=rows((100, 0))).collect()] == [(100, 3)]
-    plan = state.newest(spark, only=rows((100, 0)))._jdf.queryExecution().executedPlan().toString()
-    assert "bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]
