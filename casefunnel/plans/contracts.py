@@ -38,6 +38,7 @@ from casefunnel.operators.dedup import first_per_key, latest_per_key
 from casefunnel.operators.layout import attach, conform
 from casefunnel.plans import loaders
 from casefunnel.plans.forms import earliest_submission_per_crm_id
+from casefunnel.plans.history import as_known, matter_history_from
 from casefunnel.plans.legacy import (
     case_ledger,
     contract_decisions,
@@ -48,7 +49,8 @@ from casefunnel.plans.legacy import (
     suffix_share,
 )
 from casefunnel.plans.matters import cutover_rule, department_rule, forms_per_phone
-from casefunnel.plans.sync import sync_intakes, sync_matters
+from casefunnel.plans.sync import first_table, sync_intakes, sync_matters
+from casefunnel.schemas import MATTERS
 
 CONTRACT_COLUMNS = [
     ("full_name", "string"), ("email_or_alt_email", "string"), ("phone_number", "string"),
@@ -341,5 +343,11 @@ def contract_list_from(spark: SparkSession, d: str) -> DataFrame:
     return contract_list(load_legacy_contracts(spark, d), load_crm_contracts(spark, d))
 
 
+def contract_list_as_known(spark: SparkSession, d: str, instant: dt.datetime) -> DataFrame:
+    """The contract list with each matter in the state known at an instant."""
+    matters = first_table(as_known(matter_history_from(spark, d), instant), MATTERS)
+    return contract_list(load_legacy_contracts(spark, d), load_crm_contracts(spark, d, matters))
+
+
 def business_review_from(spark: SparkSession, d: str) -> DataFrame:
     return business_review(load_crm_contracts(spark, d))

@@ -29,19 +29,8 @@ latest_payments AS (
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY extracted_at DESC) = 1
 )"""
 
-SYNCED_MATTERS = f"""
-typed_matters AS (
-  SELECT DISTINCT ON (id, extracted_at) * FROM crm_matters
-),
-accepted_matters AS (
-  SELECT * FROM typed_matters
-  WHERE {day('open_date')} >= DATE '2024-07-27'
-    AND NOT coalesce(lower(client_name) LIKE '%test%' OR lower(client_name) LIKE '%train%', false)
-    AND (created_by_id IS NULL OR created_by_id <> '0U5000000000000XYZ')
-    AND client IS NOT NULL
-),
-synced_matters AS (
-  SELECT id, name AS matter_number,
+#: The columns of the matters table, from the CRM export.
+MATTER_FIELDS = f"""id, name AS matter_number,
          CASE WHEN intake IS NOT NULL THEN intake_id END AS intake_id,
          intake.name AS intake_name, {day('open_date')} AS open_date,
          client_name AS client_full_name, client.legacy_id AS client_legacy_id,
@@ -61,7 +50,21 @@ synced_matters AS (
          intake.coordinator_id AS contract_coordinator, created_by_id,
          {instant('intake.scheduled_date')} AS consulta_scheduled_date,
          {instant('created_date')} AS created_timestamp,
-         intake.source AS marketing_source
+         intake.source AS marketing_source"""
+
+SYNCED_MATTERS = f"""
+typed_matters AS (
+  SELECT DISTINCT ON (id, extracted_at) * FROM crm_matters
+),
+accepted_matters AS (
+  SELECT * FROM typed_matters
+  WHERE {day('open_date')} >= DATE '2024-07-27'
+    AND NOT coalesce(lower(client_name) LIKE '%test%' OR lower(client_name) LIKE '%train%', false)
+    AND (created_by_id IS NULL OR created_by_id <> '0U5000000000000XYZ')
+    AND client IS NOT NULL
+),
+synced_matters AS (
+  SELECT {MATTER_FIELDS}
   FROM accepted_matters
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY extracted_at DESC) = 1
 )"""

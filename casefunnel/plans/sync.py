@@ -98,6 +98,11 @@ def flatten_matter(df: DataFrame) -> DataFrame:
     )
 
 
+def accepted_states(landed: DataFrame) -> DataFrame:
+    """The records that a matter sync accepts, in the matters layout with ``extracted_at``."""
+    return flatten_matter(landed.where(matter_filter() & F.col("client").isNotNull()))
+
+
 def classify_matter_records(landed: DataFrame) -> DataFrame:
     """Tag each landed record ``excluded``, ``rejected`` or ``accepted``."""
     return landed.withColumn(

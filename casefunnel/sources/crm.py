@@ -5,7 +5,8 @@ structs, one row per record per extract, sometimes landed twice.  Typing
 turns text into dates, naive UTC timestamps and ``decimal(18,2)`` money
 (unreadable text becomes NULL).  Landing also keeps one row per
 ``(id, extracted_at)`` and sets aside rows whose times cannot be read, with
-their id and a reason.  Sync jobs read the typed records; the landing
+their id and a reason.  An export read from JSON lines also sets aside lines that are broken,
+with their text, and keeps fields that the schema doesn't know.  Sync jobs read the typed records; the landing
 quarantine is where unreadable records are listed.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from casefunnel.functions.columns import parse_date, parse_instant, to_money
 from casefunnel.operators.merge import quarantine
+from casefunnel.sources.tables import OTHER_FIELDS, UNREADABLE_LINE
 
 KEY = ["id", "extracted_at"]
 
@@ -29,10 +31,12 @@ def dedupe(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(KEY)
 
 
-def _rejects(bad: DataFrame) -> DataFrame:
-    return bad.select("id", "extracted_at", F.col("reject_reason").alias("reason")).dropDuplicates(
-        ["id", "extracted_at"]
-    )
+def _land(raw: DataFrame, rules: list[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
+    """(readable records, rejected ones with id, extract time, reason and, from JSON, their line)."""
+    text = [c for c in raw.columns if c == UNREADABLE_LINE]
+    good, bad = quarantine(raw, [("unreadable line", F.col(c).isNotNull()) for c in text] + rules)
+    rejects = bad.select(*KEY, F.col("reject_reason").alias("reason"), *[F.col(c).alias("line") for c in text])
+    return dedupe(good.drop(*text)), rejects.dropDuplicates([*KEY, *["line" for _ in text]])
 
 
 # ---------------------------------------------------------------- payments
@@ -47,6 +51,7 @@ def type_payments(raw: DataFrame) -> DataFrame:
         "status",
         "invoice_type",
         "extracted_at",
+        *[c for c in raw.columns if c == OTHER_FIELDS],
     )
 
 
@@ -56,8 +61,8 @@ def payment_rules() -> list[tuple[str, Column]]:
 
 def land_payments(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed payments, quarantine of unreadable payment dates)."""
-    good, bad = quarantine(raw, payment_rules())
-    return type_payments(dedupe(good)), _rejects(bad)
+    good, rejects = _land(raw, payment_rules())
+    return type_payments(good), rejects
 
 
 # ---------------------------------------------------------------- intakes
@@ -92,8 +97,8 @@ def intake_rules() -> list[tuple[str, Column]]:
 
 def land_intakes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed intakes, quarantine of missing or unreadable times)."""
-    good, bad = quarantine(raw, intake_rules())
-    return type_intakes(dedupe(good)), _rejects(bad)
+    good, rejects = _land(raw, intake_rules())
+    return type_intakes(good), rejects
 
 
 # ---------------------------------------------------------------- matters
@@ -155,8 +160,8 @@ def matter_rules() -> list[tuple[str, Column]]:
 
 def land_matters(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed matters, quarantine of unreadable dates and times)."""
-    good, bad = quarantine(raw, matter_rules())
-    return type_matters(dedupe(good)), _rejects(bad)
+    good, rejects = _land(raw, matter_rules())
+    return type_matters(good), rejects
 
 
 # ---------------------------------------------------------------- qualifications

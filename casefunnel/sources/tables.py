@@ -8,11 +8,15 @@ into the Parquet scan, so callers select and filter after reading.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from casefunnel.schemas import RAW_SCHEMAS
 from casefunnel.session import configure
 
+UNREADABLE_LINE = "unreadable_line"
+OTHER_FIELDS = "other_fields"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -36,9 +40,20 @@ def read_table(
 def read_crm_export(
     spark: SparkSession, path: str, schema: StructType, fmt: str = "json"
 ) -> DataFrame:
-    """Read a landed CRM export (JSON lines by default) with its schema."""
+    """Read a landed CRM export (JSON lines by default) with its schema.
+
+    JSON lines give two more columns.  ``unreadable_line`` is the text of a line that is
+    broken or doesn't fit the schema, for the landing quarantine.  ``other_fields`` holds
+    fields that the schema doesn't know, as one VARIANT object, so that a field added in the
+    CRM can be found in what has landed since.
+    """
     configure(spark)
-    reader = spark.read.schema(schema)
-    if fmt == "json":
-        return reader.option("mode", "PERMISSIVE").json(path)
-    return reader.format(fmt).load(path)
+    if fmt != "json":
+        return spark.read.schema(schema).format(fmt).load(path)
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    with_text = StructType([*schema.fields, StructField(UNREADABLE_LINE, StringType())])
+    record = F.from_json("value", with_text, {"columnNameOfCorruptRecord": UNREADABLE_LINE})
+    other = F.map_filter(F.from_json("value", "map<string,variant>"), lambda name, _: ~name.isin(schema.fieldNames()))
+    return lines.select(record.alias("record"), other.alias("other")).select(
+        "record.*", F.when(F.size("other") > 0, F.to_variant_object("other")).alias(OTHER_FIELDS)
+    )

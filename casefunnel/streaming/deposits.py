@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from casefunnel import params
 from casefunnel.operators.merge import patch_columns
 from casefunnel.plans.patches import trust_deposits
-from casefunnel.plans.sync import first_table, flatten_matter, matter_filter
+from casefunnel.plans.sync import accepted_states, first_table
 from casefunnel.schemas import CRM_MATTERS_RAW, CRM_PAYMENTS_RAW, MATTERS
 from casefunnel.session import configure, materialize, scratch_root
 from casefunnel.sources.crm import KEY, type_matters, type_payments
@@ -45,9 +45,8 @@ class TrustDepositStream:
             max_files: int | None = None) -> None:
         configure(spark)
         matters = type_matters(stream_source(spark, matters_source, CRM_MATTERS_RAW, max_files))
-        accepted = flatten_matter(matters.where(matter_filter() & F.col("client").isNotNull()))
         payments = type_payments(stream_source(spark, payments_source, CRM_PAYMENTS_RAW, max_files))
-        finish(apply_batches(newest_records(accepted, payments), "complete", self.sink, self.root))
+        finish(apply_batches(newest_records(accepted_states(matters), payments), "complete", self.sink, self.root))
 
     def sink(self, newest: DataFrame, batch_id: int) -> None:
         newest = materialize(newest)  # a batch may be read once only

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casefunnel.operators.merge import upsert
-from casefunnel.plans.sync import first_table, flatten_matter, intake_batch, matter_batch, matter_filter
+from casefunnel.plans.sync import accepted_states, first_table, intake_batch, matter_batch
 from casefunnel.schemas import CRM_INTAKES_RAW, CRM_MATTERS_RAW, INTAKE_COLUMNS, INTAKES, MATTER_SYNC_COLUMNS, MATTERS
 from casefunnel.session import configure, scratch_root
 from casefunnel.sources.crm import KEY, type_intakes, type_matters
@@ -24,7 +24,7 @@ from casefunnel.streaming.runs import append_new, apply_batches, finish, snapsho
 
 def newest_matters(typed: DataFrame) -> DataFrame:
     """The newest accepted state of each matter, as an aggregation that streams can update."""
-    flat = flatten_matter(typed.where(matter_filter() & F.col("client").isNotNull()))
+    flat = accepted_states(typed)
     fields = [c for c in flat.columns if c not in KEY]
     return flat.groupBy("id").agg(F.max(F.struct("extracted_at", *fields)).alias("newest")).select("id", "newest.*")
 

@@ -1,5 +1,7 @@
+import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from casefunnel import schemas
@@ -79,4 +81,25 @@ def test_payments_landed_as_json_lines_equal_the_parquet_export(spark, sf0001, s
     lines = os.path.join(scratch_dir, "payments")
     raw.write.json(lines)
     landed = read_crm_export(spark, lines, schemas.CRM_PAYMENTS_RAW)
-    _same(crm.type_payments(landed), crm.type_payments(raw))
+    _same(crm.type_payments(landed).drop("other_fields"), crm.type_payments(raw))
+
+
+@pytest.mark.parametrize("kind", ["crm_payments", "crm_intakes", "crm_matters"])
+def test_broken_lines_and_new_fields_can_be_found_after_landing(spark, scratch_dir, kind):
+    """Made-up lines: a good one with two fields that the CRM has added, its copy, and three bad ones."""
+    good = {"id": "r1", "created_date": "2025-01-02T03:04:05.000+0000", "extracted_at": "2025-02-01T00:00:00.000Z"}
+    new = good | {"region": "South", "score": {"value": 7}}
+    wrong_type = good | {"id": "r2", "extracted_at": [1]}
+    bad = ['{"id": "r3", "extra', "no json", json.dumps(wrong_type)]
+    folder = os.path.join(scratch_dir, "export")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part.json"), "w") as file:
+        file.write("\n".join([json.dumps(new), "", *bad, json.dumps(new), json.dumps(good | {"id": "r4"})]))
+    table, rejected = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "rejected")
+    payments.run_landing(read_crm_export(spark, folder, schemas.RAW_SCHEMAS[kind]), kind, table, rejected)
+    landed = read_snapshot(spark, table)
+    score = F.variant_get("other_fields", "$.score.value", "int")
+    assert sorted(map(tuple, landed.select("id", score).collect())) == [("r1", 7), ("r4", None)]
+    set_aside = read_snapshot(spark, rejected).collect()
+    assert sorted(row.line for row in set_aside) == sorted(bad)
+    assert {row.reason for row in set_aside} == {"unreadable line"}
