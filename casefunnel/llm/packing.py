@@ -46,7 +46,7 @@ def _word_ids(content: bytes) -> Remembered:
 
     def find(word: str) -> bytes:
         stem = word.rstrip(CLOSING)
-        if stem != word and stem[-1:].isalpha():
+        if stem != word and stem[-1:].lower()[-1:].isalpha():  # lower-casing can leave a mark last
             return known[stem] + known[word[len(stem) :]]
         if word.isascii() and word != (lower := word.lower()):
             return known[lower]

@@ -103,6 +103,16 @@ def _features(word: str) -> int:
     return sum(look << k for k, look in enumerate(looks))
 
 
+def _overlapping(words: list[tuple], spans: list[tuple[int, int, int]]) -> Iterator[list[tuple[int, int, int]]]:
+    """For each word (start, end, ...), in order, the spans (kind, start, end) that overlap it, by kind and start."""
+    coming, near = sorted(spans, key=lambda span: span[1], reverse=True), []
+    for start, end, *_ in words:
+        while coming and coming[-1][1] < end:
+            near.append(coming.pop())
+        near = [span for span in near if start < span[2]]
+        yield sorted(near)
+
+
 def _teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (features, label, count), once per task; a word's label is what a pattern
     finds in it alone, or else around it."""
@@ -110,10 +120,11 @@ def _teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text in batch.column(0):
             text = text.as_py() or ""
-            spans = pattern_spans(text) if MARKED.search(text) else []
-            for start, end, word in _words(text) if MARKED.search(text) else ():
-                alone = pattern_spans(word)
-                around = alone or [s for s in spans if s[1] < end and start < s[2]]
+            if not MARKED.search(text):
+                continue
+            words = _words(text)
+            for (_, _, word), near in zip(words, _overlapping(words, pattern_spans(text))):
+                around = pattern_spans(word) or near
                 counts[_features(word), around[0][0] + 1 if around else 0] += 1
     looks, labels = np.nonzero(counts)
     yield pa.RecordBatch.from_arrays(
@@ -185,15 +196,15 @@ def added_spans(text: str, known: list[tuple[int, int, int]], weights: np.ndarra
         strength += [TIED] * len(own)
     unary = _bits(np.array([_features(word) for _, _, word in words])) @ weights
     unary = np.vstack([unary, np.zeros((len(repeated), unary.shape[1]))])
-    for i, (start, end, _) in enumerate(words):
-        for kind, a, b in known:
-            if a < end and start < b:
-                unary[i, kind + 1] += 4  # a pattern is strong evidence, also for repetitions
+    covering = list(_overlapping(words, known))
+    for i, spans in enumerate(covering):
+        for kind, _, _ in spans:
+            unary[i, kind + 1] += 4  # a pattern is strong evidence, also for repetitions
     found = label_nodes(unary, np.array(edges, dtype=np.int64).reshape(-1, 2), np.array(strength))
     return [
         (int(label) - 1, start, end)
-        for (start, end, _), label, sure in zip(words, found.argmax(axis=1), found.max(axis=1))
-        if label and sure > 0.8 and not any(a < end and start < b for _, a, b in known)
+        for (start, end, _), spans, label, sure in zip(words, covering, found.argmax(axis=1), found.max(axis=1))
+        if label and sure > 0.8 and not spans
     ]
 
 

@@ -7,7 +7,7 @@ matches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casefunnel.session import materialize
@@ -23,36 +23,34 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
+MATCHES = (
+    "array<struct<kind:string,rank:int,number:int,gap:int,length:int,secret_length:int,secret:binary>>"
+)
 #: A word of 20 or more letters and digits with no keyword beside it.
 BARE = "bare"
+LEAST_BARE = 20
 BARE_PATTERN = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{20,}"
-SPAN = "struct<start:int,rank:int,end:int,kind:string,secret:binary>"
 
-
-def find_spans(text: Column, kind: str, pattern: str, group: int, least: int, rank: int) -> Column:
-    """Non-overlapping matches from the left, as an array of SPAN; ``secret`` is a hash of the group."""
+def find_matches(text: Column, kind: str, pattern: str, group: int, rank: int) -> Column:
+    """Non-overlapping matches from the left, in order: what lies before each, its length and its secret."""
     parts = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("secret"),
     )
-    nothing = F.array().cast(f"array<{SPAN}>")
-
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + F.char_length(part["gap"])
-        end = start + F.char_length(part["found"])
-        span = F.struct(
-            start.alias("start"),
-            F.lit(rank).alias("rank"),
-            end.alias("end"),
+    matches = F.transform(
+        F.slice(parts, 1, F.size(parts) - 1),
+        lambda part, number: F.struct(
             F.lit(kind).alias("kind"),
+            F.lit(rank).alias("rank"),
+            number.alias("number"),
+            F.char_length(part["gap"]).alias("gap"),
+            F.char_length(part["found"]).alias("length"),
+            F.char_length(part["secret"]).alias("secret_length"),
             F.unhex(F.md5(part["secret"])).alias("secret"),
-        ).cast(SPAN)
-        spans = F.when(F.char_length(part["secret"]) >= least, F.concat(done["spans"], F.array(span)))
-        return F.struct(F.coalesce(end, start).alias("at"), F.coalesce(spans, done["spans"]).alias("spans"))
-
-    first = F.struct(F.lit(0).alias("at"), nothing.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, first, step, lambda done: done["spans"])).otherwise(nothing)
+        ),
+    )
+    return F.when(text.rlike(pattern), matches).otherwise(F.array().cast(MATCHES))
 
 
 def describe(spans: Column) -> Column:
@@ -62,8 +60,23 @@ def describe(spans: Column) -> Column:
     )
 
 
-def count_kind(spans: Column, kind: str) -> Column:
-    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+def place_spans(matches: DataFrame) -> DataFrame:
+    """Give the matches of each row their ``start`` and ``end``; drop short secrets, and bare words beside others.
+
+    Places are running sums, so a text with very many matches costs no more for each of them.
+    """
+    in_text = Window.partitionBy("row", "rank").orderBy("number")
+    end = F.sum(F.col("gap") + F.col("length")).over(in_text).cast("int")
+    least = F.lit(LEAST_BARE)
+    for kind, (_, _, length) in KINDS.items():
+        least = F.when(F.col("kind") == kind, length).otherwise(least)
+    placed = matches.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
+    placed = placed.where(F.col("secret_length") >= least)
+    other, row = F.col("kind") != BARE, Window.partitionBy("row")
+    before = F.max(F.when(other, F.col("end"))).over(row.orderBy("start"))
+    after = F.min(F.when(other, F.col("start"))).over(row.orderBy(F.desc("start")))
+    beside = F.coalesce(before > F.col("start"), F.lit(False)) | F.coalesce(after < F.col("end"), F.lit(False))
+    return placed.withColumn("beside", beside).where(other | ~F.col("beside"))
 
 
 def scan_secrets(
@@ -95,45 +108,41 @@ def scan_secrets(
         F.col(repository_col).alias("repository"),
         F.col(owner_col).alias("owner"),
     )
-    for rank, (kind, (pattern, group, least)) in enumerate(KINDS.items()):
-        docs = docs.withColumn(kind, find_spans(text, kind, pattern, group, least, rank))
-    docs = docs.withColumn(BARE, find_spans(text, BARE, BARE_PATTERN, 0, 20, len(KINDS)))
+    kinds = [(kind, pattern, group) for kind, (pattern, group, _) in KINDS.items()] + [(BARE, BARE_PATTERN, 0)]
+    matches = [find_matches(text, *kind, rank) for rank, kind in enumerate(kinds)]
     found = materialize(
-        docs.withColumn("base", F.array_sort(F.concat(*KINDS))).select(
-            "id",
-            "repository",
-            "owner",
-            "base",
-            F.filter(
-                BARE,
-                lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
-            ).alias(BARE),
-            F.monotonically_increasing_id().alias("row"),
+        docs.select("id", "repository", "owner", F.concat(*matches).alias("matches")).withColumn(
+            "row", F.monotonically_increasing_id()
         )
     )
 
-    each = found.select("row", "repository", "owner", F.explode(F.concat("base", BARE)).alias("span"))
-    spread = each.groupBy(F.col("span.secret").alias("secret")).agg(
+    each = materialize(
+        place_spans(found.select("row", "repository", "owner", F.inline("matches"))).select(
+            "row", "repository", "owner", "kind", "secret", F.struct("start", "rank", "end", "kind").alias("span")
+        )
+    )
+    spread = each.groupBy("secret").agg(
         F.countDistinct("repository").alias("repositories"), F.countDistinct("owner").alias("owners")
     )
-    example = F.col("owners") >= example_owners
+    example, base = F.col("owners") >= example_owners, F.col("kind") != BARE
     judged = (
-        each.withColumn("secret", F.col("span.secret"))
-        .join(spread, "secret")
-        .where((F.col("span.kind") != BARE) | (F.col("owners") <= 1))
+        each.join(spread, "secret")
+        .where(base | (F.col("owners") <= 1))
         .groupBy("row")
         .agg(
-            F.array_sort(F.collect_list("span")).alias("spans"),
+            *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in KINDS),
+            describe(F.array_sort(F.collect_list(F.when(base, F.col("span"))))).alias("base"),
+            describe(F.array_sort(F.collect_list("span"))).alias("spans"),
             F.count_if(~example).alias("n_live"),
             F.count_if(example).alias("n_example"),
             F.max("repositories").alias("n_repositories"),
         )
     )
-    return found.join(judged, "row", "left").select(
+    counts = [f"n_{kind}" for kind in KINDS]
+    return found.select("row", "id").join(judged, "row", "left").select(
         F.col("id").alias(id_col),
-        *(count_kind(F.col("base"), kind).alias(f"n_{kind}") for kind in KINDS),
-        describe(F.col("base")).alias("base"),
-        F.coalesce(describe(F.col("spans")), F.lit("")).alias("spans"),
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in counts),
+        *(F.coalesce(c, F.lit("")).alias(c) for c in ("base", "spans")),
         *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_live", "n_example", "n_repositories")),
     )
 

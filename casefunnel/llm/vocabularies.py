@@ -8,16 +8,20 @@ from base64 import b64decode
 from collections.abc import Callable
 
 REMEMBERED = 1 << 19
+#: Longer arguments, such as encoded files, hardly come again and would fill the memory.
+LONGEST_REMEMBERED = 64
 
 
 class Remembered(dict):
-    """Results by argument; starts afresh when full, so memory stays bounded."""
+    """Results by short argument; starts afresh when full, so memory stays bounded."""
 
     def __init__(self, find: Callable):
         super().__init__()
         self.find = find
 
     def __missing__(self, key):
+        if len(key) > LONGEST_REMEMBERED:
+            return self.find(key)
         if len(self) >= REMEMBERED:
             self.clear()
         self[key] = value = self.find(key)
