@@ -195,7 +195,7 @@ def _place(shared):
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = shared.value
         for batch in batches:
-            key = batch.column("length").to_numpy() * RANKS + batch.column("rank").to_numpy()
+            key = batch.column("length").to_numpy() * RANKS + batch.column("_rank").to_numpy()
             run = np.searchsorted(found.first, key, side="right") - 1
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(found.sequence[run] + key - found.first[run]), pa.array(found.offset[run])],
@@ -220,16 +220,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     shared = pieces.sparkSession.sparkContext.broadcast(places(plan_sequences(counts)))
 
     parts = int(counts.max()) // PART_ROWS + 1
-    dealt = pieces.withColumn("part", F.pmod(F.xxhash64(*columns), F.lit(parts)))
-    before = F.sum("n").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    starts = dealt.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n")).select(
-        "length", "part", F.coalesce(before, F.lit(0)).alias("before")
+    dealt = pieces.withColumn("_part", F.pmod(F.xxhash64(*columns), F.lit(parts)))
+    before = F.sum("n").over(Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = dealt.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("n")).select(
+        "length", "_part", F.coalesce(before, F.lit(0)).alias("_before")
     )
-    in_part = F.row_number().over(Window.partitionBy("length", "part").orderBy(*columns))
-    ranked = dealt.withColumn("in_part", in_part).join(starts, ["length", "part"])
-    ranked = ranked.select(*columns, (F.col("before") + F.col("in_part") - 1).alias("rank"))
+    in_part = F.row_number().over(Window.partitionBy("length", "_part").orderBy(*columns))
+    ranked = dealt.withColumn("_in_part", in_part).join(starts, ["length", "_part"])
+    ranked = ranked.select(*columns, (F.col("_before") + F.col("_in_part") - 1).alias("_rank"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ranked.schema)
-    return ranked.mapInArrow(_place(shared), f"{schema}, sequence_id long, offset long").drop("rank")
+    return ranked.mapInArrow(_place(shared), f"{schema}, sequence_id long, offset long").drop("_rank")
 
 
 def pack_texts(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY) -> DataFrame:

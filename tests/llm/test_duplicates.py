@@ -78,6 +78,10 @@ def test_near_vectors_match_brute_force(spark):
     data = [(i, None if v is None else [None if x is None else float(x) for x in v], 1) for i, v in enumerate([*vectors, *odd_rows])]
     found = by_id(near_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>, links int")), "vec_id")
     assert [found[i].n_links for i in range(len(vectors))] == (linked.sum(axis=1) - 1).tolist()
+    reached = linked.copy()
+    while (further := (reached.astype(int) @ linked > 0)).sum() > reached.sum():
+        reached = further
+    assert [found[i].component_id for i in range(len(vectors))] == reached.argmax(axis=1).tolist()
     assert all(found[i].n_links == 0 and found[i].kept for i in range(len(vectors), len(data)))
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
@@ -86,3 +90,31 @@ def test_near_vectors_match_brute_force(spark):
 def test_rows_repeated_whole_share_a_decision(spark, n):
     found = near_duplicates(rows(spark, [(1, "a b c d e f")] * n)).collect()
     assert len(found) == n and all(row.kept for row in found)
+
+
+def test_vectors_that_share_an_id_are_judged_each(spark):
+    near, other = [1.0, 0.0, 0.01], [0.0, 1.0, 0.0]
+    rows = [(5, [1.0, 0.0, 0.0]), (5, other), (9, near), (None, near), (7, [0.0, 0.0, -1.0])]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, found), key=str) == [(5, 0, 5, True), (5, 2, 5, True), (7, 0, 7, True), (9, 2, 5, False), (None, 2, 5, False)]
+
+
+def test_near_duplicates_match_plain_sets(spark):
+    draw, texts = np.random.default_rng(3), []
+    for family in range(30):
+        base = words(60, family)
+        for _ in range(6):
+            own = list(base)
+            for place in draw.integers(0, 60, draw.integers(0, 4)):
+                own[place] = f"x{draw.integers(1000)}"
+            texts.append(" ".join(own))
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(56)} for t in texts]
+    component = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 80 * len(a | sets[j]):
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    found = by_id(near_duplicates(rows(spark, enumerate(texts)), percent=80))
+    assert [found[i].component_id for i in range(len(texts))] == component
+    assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]

@@ -52,3 +52,15 @@ def test_only_the_copies_of_a_repeated_id_go(spark):
     near = [(-2, b + " x"), (3, a), (5, a + " x"), (5, b), (10, c), (None, a + " y"), (None, c + " y"), (None, "alone")]
     kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, near), "").collect()
     assert {(row.doc_id, row.text) for row in kept} == {near[0], near[1], near[4], near[7]} and len(kept) == 4
+
+
+def test_further_columns_pass_whatever_their_names(spark):
+    text = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(120))
+    names = ["id", "hash", "text_sha256", "row_id", "row", "kept", "component_id", "spans", "part"]
+    data = [(i, t, None, *[f"{name} {i}" for name in names]) for i, t in [(1, text), (2, text), (3, text + " more"), (4, "a.b@c.org")]]
+    docs = spark.createDataFrame(data, "doc_id long, text string, lang string, " + ", ".join(f"{name} string" for name in names))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, "")
+    kept = {row.doc_id: row for row in docs.collect()}
+    assert docs.columns == ["doc_id", "text", "lang", *names] and set(kept) == {1, 4} and kept[4].text == "<EMAIL>"
+    assert all(kept[i][name] == f"{name} {i}" for i in kept for name in names)
