@@ -42,22 +42,25 @@ def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of each text, with the smallest id that any of them has."""
-    rejected = exact_duplicates(docs).where("not kept").select(F.col("doc_id").alias("id"), F.col("text_sha256").alias("hash"))
-    hashed = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
-    same_row = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_sha256") == F.col("hash"))
-    return hashed.join(rejected, same_row, "left_anti").dropDuplicates(["text_sha256"]).select(docs.columns)
+    rejected = exact_duplicates(docs).where("not kept").select("doc_id", "text_sha256")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("hash"))
+    same_row = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_sha256"))
+    return rows.join(rejected, same_row, "left_anti").dropDuplicates(["hash"]).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group sharing 80 % of their five-word shingles."""
-    rows = docs.withColumn("row_id", _row_ids(docs))
-    rejected = near_duplicates(rows, id_col="row_id").where("not kept")
-    return rows.join(rejected, "row_id", "left_anti").select(docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), _row_ids(docs).alias("row_id"))
+    texts = rows.select("row_id", "row.text")
+    rejected = near_duplicates(texts, id_col="row_id").where("not kept")
+    return rows.join(rejected, "row_id", "left_anti").select("row.*")
 
 
 def mask_private_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal data in the texts by its kind."""
+    """Replace personal data in the texts by its kind; ``n_chars`` follows where there is one."""
     masked = mask_personal_data(docs, learn_weights(docs))
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
