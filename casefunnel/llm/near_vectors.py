@@ -172,7 +172,7 @@ def near_vectors(
         likely = by_unit(block_pairs(buckets.drop("code"), "bucket", "node", F.lit(1), BUCKET_BLOCK)).mapInArrow(
             _likely(tables, bits, least), "node long, signs binary, at int, bucket long"
         )
-        near = likely.dropDuplicates(["node", "bucket"]).join(same.select("node", "embedding", "copies"), "node")
+        near = materialize(likely.dropDuplicates(["node", "bucket"])).join(same.select("node", "embedding", "copies"), "node")
         linked = by_unit(block_pairs(near, "bucket", "node", F.lit(1), BUCKET_BLOCK)).mapInArrow(
             _linked(tables, bits, least), "a long, links long, b long"
         )
