@@ -9,8 +9,8 @@ clusters; inside those, full shingle sets decide.
 
 Documents with equal sets are one class from the start, so a text copied a
 million times costs one comparison.  Groups are compared in blocks
-(:mod:`casefunnel.llm.units`), which bounds memory; only a family of very many
-*different* near copies costs more than linear work.
+(:mod:`casefunnel.llm.units`), which bounds memory.  Blocks of a large family meet in
+a few of its documents, so that only what stays apart is compared across blocks.
 """
 
 from __future__ import annotations
@@ -23,8 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casefunnel.llm.shingles import ORDER_VALUES, mix, shingle_sets
-from casefunnel.llm.units import UNIT, Forest, block_pairs, by_unit, compared_pairs, whole_units
-from casefunnel.operators.graph import connected_components
+from casefunnel.llm.units import UNIT, Forest, by_unit, compared_pairs, connected_in_groups, whole_units
 from casefunnel.session import materialize
 from casefunnel.sources.tables import read_table
 
@@ -32,6 +31,7 @@ HASHES = 128
 BANDS, BAND_ROWS = 24, 4
 LOW_BITS = 2
 PACKED = ["packed0", "packed1", "packed2", "packed3"]
+SET_HASHES = ["set_hash", "set_check"]
 #: How far an estimate may fall below the threshold: five standard deviations.
 MARGIN = 0.2
 BUCKET_BLOCK = 4096
@@ -43,6 +43,11 @@ MULTIPLIERS = _draw.integers(0, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
 ADDENDS = _draw.integers(0, 1 << 32, HASHES, dtype=np.uint32)
 
 
+def set_hashes(shingles: np.ndarray) -> tuple[np.uint64, np.uint64]:
+    """Two sums that tell sets apart, whatever the order of their members."""
+    return shingles.sum(dtype=np.uint64), mix(shingles ^ ORDER_VALUES[0]).sum(dtype=np.uint64)
+
+
 def minima(shingles: np.ndarray) -> np.ndarray:
     """The least value of each of the 128 permutations over a non-empty set."""
     low = np.full(HASHES, np.uint32(0xFFFFFFFF))
@@ -80,12 +85,12 @@ def _signatures(size: int):
         for batch in batches:
             n = batch.num_rows
             count = np.zeros(n, dtype=np.int64)
-            set_hash = np.zeros((n, 2), dtype=np.uint64)
+            hashes = np.zeros((n, 2), dtype=np.uint64)
             low = np.zeros((n, HASHES), dtype=np.uint32)
             for i, shingles in enumerate(shingle_sets(batch.column(1), size)):
                 if len(shingles):
                     count[i] = len(shingles)
-                    set_hash[i] = shingles.sum(dtype=np.uint64), mix(shingles ^ ORDER_VALUES[0]).sum(dtype=np.uint64)
+                    hashes[i] = set_hashes(shingles)
                     low[i] = minima(shingles)
             keys = pa.array(band_keys(low).view(np.int64).ravel())
             packed = pack_low_bits(low).view(np.int64)
@@ -93,7 +98,7 @@ def _signatures(size: int):
                 [
                     batch.column(0),
                     pa.array(count),
-                    *(pa.array(set_hash[:, k].view(np.int64)) for k in range(2)),
+                    *(pa.array(hashes[:, k].view(np.int64)) for k in range(2)),
                     pa.ListArray.from_arrays(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32), keys),
                     *(pa.array(packed[:, k]) for k in range(len(PACKED))),
                 ],
@@ -124,7 +129,7 @@ def _likely_pairs(least: float):
 
 def _edges(table: pa.Table, edges: list[np.ndarray]) -> pa.RecordBatch:
     a, b = np.concatenate(edges, axis=1) if edges else np.empty((2, 0), dtype=np.int64)
-    ids = table["id"].combine_chunks()
+    ids = table["node"].combine_chunks()
     return pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], ["a", "b"])
 
 
@@ -169,10 +174,20 @@ def _confirmed_pairs(percent: int):
 
 
 def _full_sets(size: int):
+    """Replace texts by their sets; texts that only share an id with the class are left out."""
+
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(0), size)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], sets], [*batch.schema.names[1:], "shingles"])
+            hashes = np.stack([batch[c].to_numpy() for c in SET_HASHES], axis=1).view(np.uint64)
+            sets = [
+                s.tobytes() if set_hashes(s) == tuple(h) else None
+                for s, h in zip(shingle_sets(batch["text"], size), hashes)
+            ]
+            columns = ["node", "block", *UNIT]
+            found = pa.RecordBatch.from_arrays(
+                [*(batch[c] for c in columns), pa.array(sets, pa.binary())], [*columns, "shingles"]
+            )
+            yield found.filter(found["shingles"].is_valid())
 
     return hash_texts
 
@@ -185,8 +200,9 @@ def near_duplicates(
     Returns one row per document: the id, ``n_shingles``, ``component_id`` (the
     smallest id reachable over links, its own included) and ``kept`` (whether it
     is that one).  A text of fewer than ``size`` words is one shingle; null and
-    empty texts have none and link with nothing.  Rows without an id can be
-    copies of others, and are kept if they aren't.  Other columns are ignored.
+    empty texts have none and link with nothing.  Rows that share an id are judged
+    each by its own text.  Rows without an id can be copies of others, and are kept
+    if they aren't.  Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = docs.schema["id"].dataType.simpleString()
@@ -197,32 +213,39 @@ def near_duplicates(
             + ", ".join(f"{c} long" for c in PACKED),
         )
     )
-    same_set = ["set_hash", "set_check", "n_shingles"]
-    classes = signed.where("n_shingles > 0").groupBy(*same_set).agg(F.min("id").alias("class_id"))
-    first = signed.where("n_shingles > 0").join(
-        classes.select(F.col("class_id").alias("id")), "id", "left_semi"
+    same_set = [*SET_HASHES, "n_shingles"]
+    classes = materialize(
+        signed.where("n_shingles > 0")
+        .groupBy(*same_set)
+        .agg(F.min("id").alias("class_id"), *(F.first(c).alias(c) for c in ["bands", *PACKED]))
+        .withColumn("node", F.monotonically_increasing_id())
     )
+    named = classes.where("class_id is not null")
 
-    buckets = first.select("id", *PACKED, F.explode("bands").alias("bucket"))
-    likely = by_unit(block_pairs(buckets, "bucket", "id", F.lit(1), BUCKET_BLOCK)).mapInArrow(
-        _likely_pairs(percent / 100 - MARGIN), f"a {id_type}, b {id_type}"
-    )
+    def link_likely(units: DataFrame) -> DataFrame:
+        return by_unit(units).mapInArrow(_likely_pairs(percent / 100 - MARGIN), "a long, b long")
+
+    def link_confirmed(units: DataFrame) -> DataFrame:
+        sets = docs.join(units, F.col("id") == F.col("class_id")).select("text", *SET_HASHES, "node", "block", *UNIT)
+        kind = f"node long, block int, {UNIT[0]} long, {UNIT[1]} int, {UNIT[2]} int, shingles binary"
+        return by_unit(sets.mapInArrow(_full_sets(size), kind)).mapInArrow(_confirmed_pairs(percent), "a long, b long")
+
+    buckets = named.select("node", *PACKED, F.explode("bands").alias("bucket"))
+    likely = connected_in_groups(buckets, "bucket", "node", F.lit(1), BUCKET_BLOCK, link_likely)
     clusters = materialize(
-        connected_components(likely).join(signed.select(F.col("id").alias("node"), "n_shingles"), "node")
-    )
-    units = block_pairs(clusters, "component", "node", F.col("n_shingles") + SET_BASE, SET_BLOCK)
-    sets = (
-        docs.join(units, F.col("id") == F.col("node"))
-        .select("text", "id", "block", *UNIT)
-        .mapInArrow(_full_sets(size), f"id {id_type}, block int, unit {id_type}, unit_left int, unit_right int, shingles binary")
+        likely.withColumnRenamed("component", "cluster").join(named.select("node", "class_id", *same_set), "node")
     )
-    links = by_unit(sets).mapInArrow(_confirmed_pairs(percent), f"a {id_type}, b {id_type}")
-    joined = connected_components(links).withColumnRenamed("node", "class_id")
+    joined = connected_in_groups(
+        clusters, "cluster", "node", F.col("n_shingles") + SET_BASE, SET_BLOCK, link_confirmed
+    ).join(classes.select("node", "class_id", *same_set), "node")
 
-    groups = classes.join(joined, "class_id", "left").select(
-        *same_set, F.coalesce("component", "class_id").alias("component_id")
+    smallest = joined.groupBy("component").agg(F.min("class_id").alias("component_id"))
+    groups = classes.select(*same_set, "class_id").join(
+        joined.join(smallest, "component").select(*same_set, "component_id"), same_set, "left"
     )
-    return signed.join(groups, same_set, "left").select(
+    return signed.join(
+        groups.select(*same_set, F.coalesce("component_id", "class_id").alias("component_id")), same_set, "left"
+    ).select(
         F.col("id").alias(id_col),
         "n_shingles",
         F.coalesce("component_id", "id").alias("component_id"),

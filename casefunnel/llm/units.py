@@ -7,15 +7,20 @@ that always sees whole units, many small ones at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casefunnel.operators.graph import connected_components
+from casefunnel.session import materialize
+
 UNIT = ["unit", "unit_left", "unit_right"]
 CHUNK_ROWS = 20_000
+#: Rows of a large group, on average, that every one of its blocks is compared with.
+DRAWN = 8
 
 
 def block_pairs(rows: DataFrame, group: str, row_id: str, weight: Column, limit: int) -> DataFrame:
@@ -42,6 +47,74 @@ def block_pairs(rows: DataFrame, group: str, row_id: str, weight: Column, limit:
     )
 
 
+def connected_in_groups(
+    rows: DataFrame, group: str, row_id: str, weight: Column, limit: int, link: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """(node, component) over what ``link`` connects among the rows of each group.
+
+    ``link`` turns the rows of units into edges ``a``, ``b``.  In a group of several
+    blocks, each block is first compared with itself and with a few rows drawn from the
+    whole group.  Only rows that this leaves outside the group's largest component are
+    then compared with all others.  So no link is lost, and a family of near copies
+    costs work in proportion to its size.
+    """
+    sizes = materialize(
+        rows.groupBy(group)
+        .agg(F.count(F.lit(1)).alias("n"), F.ceil(F.sum(weight) / limit).cast("int").alias("blocks"))
+        .where("n > 1")
+    )
+    drawn = (F.pmod(F.xxhash64(row_id, F.lit(1)), "n") < DRAWN) & (weight * DRAWN <= limit)
+    own = F.pmod(F.xxhash64(row_id), "blocks").cast("int")
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    dealt = rows.join(sizes, group).withColumn("block", own)
+    units = dealt.select("*", F.explode(F.when(drawn, everywhere).otherwise(F.array("block"))).alias("at")).select(
+        *rows.columns, "block", F.col(group).alias(UNIT[0]), F.col("at").alias(UNIT[1]), F.col("at").alias(UNIT[2])
+    )
+    found = connected_components(link(units))
+    large = sizes.where("blocks > 1").select(group)
+    if large.isEmpty():
+        return found
+
+    parts = found.select(F.col("node").alias(row_id), F.col("component").alias("part"))
+    members = materialize(
+        rows.join(large, group).join(parts, row_id, "left").withColumn("part", F.coalesce("part", row_id))
+    )
+    weights = members.groupBy(group, "part").agg(F.sum(weight).alias("held"))
+    split = (
+        weights.groupBy(group)
+        .agg(F.max_by("part", "held").alias("main"), F.max("held").alias("most"), F.sum("held").alias("all"))
+        .where("all > most")
+        .select(
+            group,
+            "main",
+            F.ceil((F.col("all") - F.col("most")) / limit).cast("int").alias("apart"),
+            F.ceil(F.col("most") / limit).cast("int").alias("joined"),
+        )
+    )
+    outside = F.col("part") != F.col("main")
+    block = F.when(outside, F.pmod(F.xxhash64(row_id), "apart")).otherwise(
+        F.col("apart") + F.pmod(F.xxhash64(row_id), "joined")
+    )
+    last = F.when(outside, F.col("apart") + F.col("joined")).otherwise(F.col("apart")) - 1
+    rest = (
+        members.join(split, group)
+        .withColumn("block", block.cast("int"))
+        .select("*", F.explode(F.sequence(F.lit(0), last)).alias("other"))
+        .select(
+            *rows.columns,
+            "block",
+            F.col(group).alias(UNIT[0]),
+            F.least("block", "other").alias(UNIT[1]),
+            F.greatest("block", "other").alias(UNIT[2]),
+        )
+    )
+    if split.isEmpty():
+        return found
+    return connected_components(
+        found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(link(rest))
+    )
+
+
 def by_unit(rows: DataFrame) -> DataFrame:
     """Bring the rows of a unit together, in order, whatever the number of units."""
     return rows.repartition(*UNIT).sortWithinPartitions(*UNIT)

@@ -3,12 +3,14 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from casefunnel.llm.exact_duplicates import EXACT_DUPLICATES_SQL, exact_duplicate_documents, exact_duplicates
 from casefunnel.llm.near_duplicates import near_duplicates
 from casefunnel.llm.near_vectors import near_vectors
+from casefunnel.llm.units import by_unit, compared_pairs, connected_in_groups, whole_units
 
 SCHEMA = "doc_id long, text string, id string, component string, hash int"
 
@@ -118,3 +120,37 @@ def test_near_duplicates_match_plain_sets(spark):
     found = by_id(near_duplicates(rows(spark, enumerate(texts)), percent=80))
     assert [found[i].component_id for i in range(len(texts))] == component
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
+
+
+def test_texts_that_share_an_id_are_judged_each(spark):
+    near, other = words(104), words(104, 1)
+    changed = ["changed", *near[1:]]
+    found = near_duplicates(rows(spark, [(5, " ".join(near)), (5, " ".join(other)), (9, " ".join(changed))]))
+    more = near_duplicates(rows(spark, [(5, " ".join(near)), (5, " ".join(other)), (3, " ".join(["changed", *other[1:]]))]))
+    assert sorted(row.component_id for row in found.collect()) == [5, 5, 5]
+    assert sorted((row.doc_id, row.component_id) for row in more.collect()) == [(3, 3), (5, 3), (5, 5)]
+
+
+def test_large_groups_meet_in_a_few_rows_and_lose_no_link(spark):
+    """Numbers link when they differ by one, then when they differ by a multiple of seven."""
+    counted = spark.sparkContext.accumulator(0)
+
+    def linking(linked):
+        def compare(batches):
+            for table, number in whole_units(batches):
+                counted.add(len(number))
+                node = table["node"].to_numpy()
+                for a, b in compared_pairs(number, table):
+                    near = linked(node[a] - node[b])
+                    yield pa.RecordBatch.from_arrays([pa.array(node[a][near]), pa.array(node[b][near])], ["a", "b"])
+
+        return lambda units: by_unit(units).mapInArrow(compare, "a long, b long")
+
+    data = spark.range(600).selectExpr("id as node", "7L as family")
+    for linked, groups in ((lambda d: abs(d) == 1, 1), (lambda d: d % 7 == 0, 7)):
+        found = connected_in_groups(data, "family", "node", F.lit(1), 50, linking(linked)).collect()
+        assert len(found) == 600 and len({row.component for row in found}) == groups
+    before = counted.value
+    everything = connected_in_groups(data, "family", "node", F.lit(1), 50, linking(lambda d: d == d))
+    assert everything.select("component").distinct().count() == 1
+    assert counted.value - before < 600 + 12 * 20
