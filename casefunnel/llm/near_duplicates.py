@@ -114,23 +114,19 @@ def _likely_pairs(least: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, number in whole_units(batches):
             packed = np.stack([table[c].to_numpy() for c in PACKED], axis=1).view(np.uint64)
-            forest, edges = Forest(len(number)), []
+            forest = Forest(len(number))
             for a, b in compared_pairs(number, table):
                 new = forest.apart(a, b)
                 a, b = a[new], b[new]
                 near = estimated_similarity(packed[a], packed[b]) >= least
-                a, b = a[near], b[near]
-                used = forest.link(a, b)
-                edges.append(np.stack([a[used], b[used]]))
-            yield _edges(table, edges)
+                forest.link(a[near], b[near])
+            yield _edges(table, forest)
 
     return compare
 
 
-def _edges(table: pa.Table, edges: list[np.ndarray]) -> pa.RecordBatch:
-    a, b = np.concatenate(edges, axis=1) if edges else np.empty((2, 0), dtype=np.int64)
-    ids = table["node"].combine_chunks()
-    return pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], ["a", "b"])
+def _edges(table: pa.Table, forest: Forest) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in forest.stars(table["node"].to_numpy())], ["a", "b"])
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -158,17 +154,15 @@ def _confirmed_pairs(percent: int):
         for table, number in whole_units(batches):
             sets = [np.frombuffer(x, dtype=np.uint64) for x in table["shingles"].to_pylist()]
             starts = np.flatnonzero(np.diff(number, prepend=-1)).tolist()
-            forest, edges = Forest(len(number)), []
+            forest = Forest(len(number))
             for first, last in zip(starts, [*starts[1:], len(sets)]):
                 size = np.array([len(s) for s in sets[first:last]])
                 shared = shared_counts(sets[first:last])
                 for i in range(1, last - first):
                     both = shared[i, :i]
                     b = first + np.flatnonzero(100 * both >= percent * (size[i] + size[:i] - both))
-                    a = np.full(len(b), first + i)
-                    used = forest.link(a, b)
-                    edges.append(np.stack([a[used], b[used]]))
-            yield _edges(table, edges)
+                    forest.link(np.full(len(b), first + i), b)
+            yield _edges(table, forest)
 
     return compare
 

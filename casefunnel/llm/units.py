@@ -21,6 +21,8 @@ UNIT = ["unit", "unit_left", "unit_right"]
 CHUNK_ROWS = 20_000
 #: Rows of a large group, on average, that every one of its blocks is compared with.
 DRAWN = 8
+#: Up to so many blocks, comparing all of them in pairs costs less than further rounds.
+PAIRED = 8
 
 
 def block_pairs(rows: DataFrame, group: str, row_id: str, weight: Column, limit: int) -> DataFrame:
@@ -52,8 +54,8 @@ def connected_in_groups(
 ) -> DataFrame:
     """(node, component) over what ``link`` connects among the rows of each group.
 
-    ``link`` turns the rows of units into edges ``a``, ``b``.  In a group of several
-    blocks, each block is first compared with itself and with a few rows drawn from the
+    ``link`` turns the rows of units into edges ``a``, ``b``.  A group of few blocks has
+    all of them compared in pairs.  In a larger one, each block is first compared with itself and with a few rows drawn from the
     whole group.  Only rows that this leaves outside the group's largest component are
     then compared with all others.  So no link is lost, and a family of near copies
     costs work in proportion to its size.
@@ -67,11 +69,16 @@ def connected_in_groups(
     own = F.pmod(F.xxhash64(row_id), "blocks").cast("int")
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
     dealt = rows.join(sizes, group).withColumn("block", own)
-    units = dealt.select("*", F.explode(F.when(drawn, everywhere).otherwise(F.array("block"))).alias("at")).select(
-        *rows.columns, "block", F.col(group).alias(UNIT[0]), F.col("at").alias(UNIT[1]), F.col("at").alias(UNIT[2])
+    paired = F.col("blocks") <= PAIRED
+    units = dealt.select("*", F.explode(F.when(paired | drawn, everywhere).otherwise(F.array("block"))).alias("at")).select(
+        *rows.columns,
+        "block",
+        F.col(group).alias(UNIT[0]),
+        F.when(paired, F.least("block", "at")).otherwise(F.col("at")).alias(UNIT[1]),
+        F.when(paired, F.greatest("block", "at")).otherwise(F.col("at")).alias(UNIT[2]),
     )
     found = connected_components(link(units))
-    large = sizes.where("blocks > 1").select(group)
+    large = sizes.where(F.col("blocks") > PAIRED).select(group)
     if large.isEmpty():
         return found
 
@@ -186,3 +193,11 @@ class Forest:
             while (further := root[root] != root).any():
                 root[further] = root[root[further]]
         return used
+
+    def stars(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Edges from each row's node to the smallest node of its component."""
+        least = nodes.copy()
+        np.minimum.at(least, self.root, nodes)
+        center = least[self.root]
+        moved = center != nodes
+        return nodes[moved], center[moved]
