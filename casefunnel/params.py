@@ -73,6 +73,10 @@ ANALYST_STATUS_IDS = {
     "Missed Consultation": 4,
     "Not converted": 7,
 }
+# The same outcomes by the status ids of legacy decisions.
+CONSULTATION_STATUS_NAMES = {1: CONVERTED_LABEL, 3: DNQ_LABEL} | {
+    code: label for label, code in ANALYST_STATUS_IDS.items()
+}
 
 # Consultation metrics period, both ends inclusive, at 00:00 UTC-5.
 METRICS_PERIOD_START = dt.datetime(2024, 4, 15, 5, 0, 0)
