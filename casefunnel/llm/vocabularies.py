@@ -51,10 +51,17 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-def plain_pieces(content: bytes, word_end: str = "</w>") -> list[bytes]:
-    """The distinct entries of a byte-level vocabulary as bytes, without word-end marks."""
+#: The end of a word, as one more symbol after the 256 bytes.
+WORD_END = 256
+
+
+def vocabulary_pieces(content: bytes, word_end: str = "</w>") -> list[tuple[int, ...]]:
+    """The entries of a byte-level vocabulary as bytes; WORD_END closes those that may only end a word."""
     known = byte_characters()
     model = json.loads(content)
     special = {token["content"] for token in model["added_tokens"]}
-    names = {name.removesuffix(word_end) for name in model["model"]["vocab"] if name not in special}
-    return sorted(bytes(known[c] for c in name) for name in names if name)
+    pieces = []
+    for name in model["model"]["vocab"].keys() - special:
+        stem = name.removesuffix(word_end)
+        pieces.append((*(known[c] for c in stem), *[WORD_END] * (stem != name)))
+    return sorted(filter(None, pieces))

@@ -4,11 +4,14 @@ A trie of the vocabulary gets failure links: where no piece goes on with the nex
 byte, the link leads to the node of what remains after taking off the pieces that
 longest match would have chosen.  How many those are is stored with the node, so a
 word is counted without building any piece and without going back.
+
+The end of a word is a symbol of its own, so pieces that may only end a word are found
+nowhere else.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -16,7 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from casefunnel.llm.vocabularies import Remembered, plain_pieces, read_file, vocabulary_path
+from casefunnel.llm.vocabularies import WORD_END, Remembered, read_file, vocabulary_path, vocabulary_pieces
 from casefunnel.sources.tables import read_table
 
 WORDS = regex.compile(r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+")
@@ -25,17 +28,20 @@ UNKNOWN = 0
 
 
 class PieceCounter:
-    def __init__(self, pieces: Iterable[bytes]):
+    """``pieces`` are sequences of bytes, closed by WORD_END where they may only end a word."""
+
+    def __init__(self, pieces: Iterable[Sequence[int]]):
         self.next: list[dict[int, int]] = [{}]
-        whole = set()
-        for piece in pieces:
+        #: Tokens by node of a whole piece.  An end left over after other pieces takes none.
+        whole = {}
+        for tokens, piece in [(0, (WORD_END,)), *((1, piece) for piece in pieces)]:
             node = 0
             for byte in piece:
                 if byte not in self.next[node]:
                     self.next[node][byte] = len(self.next)
                     self.next.append({})
                 node = self.next[node][byte]
-            whole.add(node)
+            whole[node] = tokens
         self.link = [-1] * len(self.next)
         self.taken = [0] * len(self.next)
         level = [0]
@@ -43,7 +49,7 @@ class PieceCounter:
             for parent in level:
                 for byte, node in self.next[parent].items():
                     if node in whole:
-                        self.link[node], self.taken[node] = 0, 1
+                        self.link[node], self.taken[node] = 0, whole[node]
                         continue
                     at, taken = self.link[parent], self.taken[parent]
                     while at >= 0 and byte not in self.next[at]:
@@ -57,7 +63,7 @@ class PieceCounter:
         """The number of pieces of a word, or UNKNOWN."""
         following, link, taken = self.next, self.link, self.taken
         node = total = 0
-        for byte in word:
+        for byte in (*word, WORD_END):
             while byte not in following[node]:
                 total += taken[node]
                 node = link[node]
@@ -74,7 +80,7 @@ class PieceCounter:
 
 @lru_cache(maxsize=2)
 def _counts(content: bytes) -> Remembered:
-    counter = PieceCounter(plain_pieces(content))
+    counter = PieceCounter(vocabulary_pieces(content))
     return Remembered(lambda word: counter.count(word.encode()))
 
 
