@@ -102,8 +102,8 @@ def legacy_consultations(
     df = attach(df, "stages", stage_times(screenings, decisions, reviews), F.col("submission_id"), "submission_id")
     df = attach(df, "strategist", staff, F.col("consulted_by_id"))
     df = attach(df, "numbered", case_numbers, F.col("id"), "contract_id")
-    df = attach(df, "file", files, F.col("numbered.case_number"), "number")
-    df = attach(df, "bills", completed_totals(billing), F.col("file.id"), "case_id")
+    df = attach(df, "file", files, F.col("numbered.case_number"), "number", row_id=F.col("id"))
+    df = attach(df, "bills", completed_totals(billing), F.col("file.id"), "case_id", row_id=F.col("id"))
     df = attach(df, "kind", case_types, F.col("numbered.case_type_id"), absent=CASE_TYPE_FIELDS)
     for code, table, key in (("status", statuses, "status_id"), ("lost", not_converted_reasons, "not_converted_reason"),
                              ("unfit", dnq_reasons, "reason_for_dnq_id")):
@@ -147,10 +147,12 @@ def crm_consultations(intakes, matters, submissions, screenings, decisions, staf
         ["email"], [F.col("id").asc()])
     df = attach(intakes, "link", forms, F.col("id"), "intake_id")
     by_short_id = F.when(F.col("link.matched_by") == "short", F.col("link.submission_id"))
-    df = attach(df, "form", submissions, by_short_id)
-    df = attach(df, "stages", stage_times(screenings, decisions, reviews), F.col("form.id"), "submission_id")
+    row = F.col("id")
+    df = attach(df, "form", submissions, by_short_id, row_id=row)
+    stages = stage_times(screenings, decisions, reviews)
+    df = attach(df, "stages", stages, F.col("form.id"), "submission_id", row_id=row)
     df = attach(df, "strategist", people, normalize_email("strategy_specialist_email"), "email")
-    df = attach(df, "matter", matters, F.col("matter_id"))
+    df = attach(df, "matter", matters, F.col("matter_id"), row_id=row)
 
     outcome_id, outcome = status_rule(F.col("matter").isNotNull(), F.col("dnq"), F.col("strategy_analyst_status"))
     intake = {

@@ -101,13 +101,27 @@ def given(number: str | Column) -> Column:
     return F.when(F.trim(number) != "", F.col(number) if isinstance(number, str) else number)
 
 
+def unnumbered(number: str, record: Column) -> Column:
+    """The record of a contract without a case number, else 0.
+
+    Joined on beside the case number, it keeps such contracts from all meeting in one task.
+    """
+    return F.when(F.col(number).isNull(), record).otherwise(0).alias("unnumbered")
+
+
+def contract_record() -> Column:
+    """What tells legacy contracts apart, with or without a case number."""
+    return F.struct("terms.decision_id", "terms.archive_id", "file.id")
+
+
 def _terms(df: DataFrame, number: Column, values: dict[str, Column], name: str) -> DataFrame:
     keyed = conform(df, {"case_number": number, **values}, [("case_number", "string"), *TERMS])
-    return keyed.select("case_number", F.struct(*[field for field, _ in TERMS]).alias(name))
+    return keyed.select("case_number", unnumbered("case_number", F.coalesce("decision_id", "archive_id")),
+                        F.struct(*[field for field, _ in TERMS]).alias(name))
 
 
 def decided_terms(decisions, case_numbers, staff, case_types=None) -> DataFrame:
-    """(case_number, decided): terms of consultations that ended in a contract.
+    """(case_number, unnumbered, decided): terms of consultations that ended in a contract.
 
     A contract over several cases has a row for each, with its money counted once.
     """
@@ -136,7 +150,7 @@ def decided_terms(decisions, case_numbers, staff, case_types=None) -> DataFrame:
 
 
 def archived_terms(archive: DataFrame) -> DataFrame:
-    """(case_number, archived): terms kept in the archive of older contracts."""
+    """(case_number, unnumbered, archived): terms kept in the archive of older contracts."""
     family = F.col("attorney_code") == params.FAMILY_ATTORNEY_CODE
     return _terms(archive, given("case_identifier"), {
         "archive_id": F.col("id"),
@@ -152,20 +166,20 @@ def archived_terms(archive: DataFrame) -> DataFrame:
 
 
 def numbered_cases(cases, submissions, billing, timeline=None) -> DataFrame:
-    """(case_number, file): the first scraped case of each number, and every case without
-    one, with its newest status, its bills and the client's first form, if that came no
+    """(case_number, unnumbered, file): the first scraped case of each number, and every case
+    without one, with its newest status, its bills and the client's first form, if that came no
     later than the case."""
     named = cases.withColumn("number", given(trim_chars("case_number_identifier", "-")))
     df = first_per_key(
-        named.withColumn("unnumbered", F.when(F.col("number").isNull(), F.col("id"))),
+        named.withColumn("unnumbered", unnumbered("number", F.col("id"))),
         ["number", "unnumbered"], [F.col("created_at").asc_nulls_last(), F.col("id").asc()],
     ).withColumn("client_id", json_long("client"))
     newest = None if timeline is None else latest_case_status(cases, timeline)
     df = attach(df, "newest", newest, F.col("id"), "case_id", absent="status:string")
-    df = attach(df, "first", first_forms(submissions), F.col("client_id"), "client_id")
+    df = attach(df, "first", first_forms(submissions), F.col("client_id"), "client_id", row_id=F.col("id"))
     df = attach(df, "bills", case_ledger(billing), F.col("id"), "case_id")
     in_time = F.col("first.first_filled") <= F.col("created_at")
-    return df.select(F.col("number").alias("case_number"), F.struct(
+    return df.select(F.col("number").alias("case_number"), "unnumbered", F.struct(
         "id", "client_id", "created_at", F.col("case_number").alias("name"),
         F.col("case_status").alias("stored_status"),
         F.coalesce("newest.status", "case_status").alias("status"),
@@ -180,17 +194,19 @@ def legacy_contracts(
     people=None, archive=None, case_types=None, timeline=None,
 ) -> DataFrame:
     """Every legacy contract as records: case_number, terms, file, person, form and screening."""
+    contract = ["case_number", "unnumbered"]
     df = numbered_cases(cases, submissions, billing, timeline)
-    df = df.join(decided_terms(decisions, case_numbers, staff, case_types), "case_number", "full_outer")
+    df = df.join(decided_terms(decisions, case_numbers, staff, case_types), contract, "full_outer")
     terms = F.col("decided")
     if archive is not None:
-        df = df.join(archived_terms(archive), "case_number", "full_outer")
+        df = df.join(archived_terms(archive), contract, "full_outer")
         terms = F.coalesce("decided", "archived")
     df = df.select("case_number", "file", terms.alias("terms"))
     form = F.when(F.col("terms.decision_id").isNull(), F.col("file.form_id")).otherwise(F.col("terms.form_id"))
-    df = attach(df, "form", submissions, form)
-    df = attach(df, "screening", passed_screening_per_form(screenings), F.col("form.id"), "submission_id")
-    return attach(df, "person", people, F.col("file.client_id"), absent=PERSON_FIELDS)
+    row = contract_record()
+    df = attach(df, "form", submissions, form, row_id=row)
+    df = attach(df, "screening", passed_screening_per_form(screenings), F.col("form.id"), "submission_id", row_id=row)
+    return attach(df, "person", people, F.col("file.client_id"), absent=PERSON_FIELDS, row_id=row)
 
 
 def form_values() -> dict[str, Column]:
@@ -255,14 +271,16 @@ def crm_contracts(matters, submissions, screenings, decisions, staff, intakes) -
     """
     named = earliest_submission_per_crm_id(submissions)
     phones = forms_per_phone(submissions.where(valid_phone("phone_number")))
-    df = attach(matters, "short", named, short_id("intake_id"), "crm_intake_id")
-    df = attach(df, "long", named, F.col("intake_id"), "crm_intake_id")
-    df = attach(df, "caller", phones, F.col("client_phone_number"), "phone")
+    row = F.col("id")
+    phone = F.when(valid_phone("client_phone_number"), F.col("client_phone_number"))
+    df = attach(matters, "short", named, short_id("intake_id"), "crm_intake_id", row_id=row)
+    df = attach(df, "long", named, F.col("intake_id"), "crm_intake_id", row_id=row)
+    df = attach(df, "caller", phones, phone, "phone", row_id=row)
     form = F.coalesce("short.submission_id", "long.submission_id", "caller.submission_id")
-    df = attach(df, "form", submissions, form).drop("short", "long", "caller")
-    df = attach(df, "screening", passed_screening_per_form(screenings), F.col("form.id"), "submission_id")
+    df = attach(df, "form", submissions, form, row_id=row).drop("short", "long", "caller")
+    df = attach(df, "screening", passed_screening_per_form(screenings), F.col("form.id"), "submission_id", row_id=row)
     by_form = latest_per_key(decisions.where(F.col("submission_id").isNotNull()), "submission_id", "id")
-    df = attach(df, "decision", by_form, F.col("form.id"), "submission_id")
+    df = attach(df, "decision", by_form, F.col("form.id"), "submission_id", row_id=row)
     leads = latest_per_key(intakes.where(F.col("matter_id").isNotNull()), "matter_id", "id")
     df = attach(df, "lead", leads, F.col("id"), "matter_id")
     df = name_staff(df, staff, {

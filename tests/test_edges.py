@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casefunnel.functions import columns as C
 from casefunnel.operators.dedup import latest_per_key
+from casefunnel.operators.layout import attach
 from casefunnel.operators.merge import patch_columns, upsert
 from casefunnel.plans import forms, intakes, legacy, matters, patches, sync
 from casefunnel.schemas import CRM_MATTERS_RAW, CRM_PAYMENTS_RAW
@@ -225,3 +226,12 @@ def test_trust_deposit_window_and_nulls(spark):
     ], CRM_PAYMENTS_RAW))
     got = {r[0]: r[2] for r in patches.trust_deposits(m, pays).collect()}
     assert got == {"a": D("30.00"), "b": D("0.00"), "c": None}
+
+
+def test_a_row_without_a_key_finds_no_record(spark):
+    """Made-up records, one of them under the very number by which a row without a key is dealt out."""
+    rows = spark.createDataFrame([(1, 7), (2, None), (3, 8)], "id bigint, key bigint")
+    dealt = rows.where("id = 2").select(F.hash("id")).first()[0]
+    records = spark.createDataFrame([(7, "seven"), (dealt, "nobody's")], "id bigint, word string")
+    found = attach(rows, "record", records, F.col("key"), row_id=F.col("id"))
+    assert {r["id"]: r["record"] and r["record"]["word"] for r in found.collect()} == {1: "seven", 2: None, 3: None}

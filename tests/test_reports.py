@@ -235,6 +235,34 @@ def test_contracts_without_a_case_number_all_stay(spark, sf001, office):
     assert found.where("case_number = '9-1'").first()["office_code"] == "SAT"  # the client never filled in a form
 
 
+@pytest.fixture()
+def shuffled(spark):
+    """Joins as on large tables: by shuffles, whose partitions stay as they are."""
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in large}
+    for name, value in large.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def _largest_share(df):
+    """The part of the rows that the fullest partition holds."""
+    sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_cases_without_a_client_are_spread_over_tasks(spark, sf001, office, shuffled):
+    """400 made-up cases, half of them without a number, that name no client."""
+    cases = _rows(spark, office["cases"].schema, *[
+        {"id": i, "case_number_identifier": f"{i}-1" if i % 2 else None} for i in range(100, 500)])
+    people = _rows(spark, loaders.table(spark, sf001, "people").schema, {"id": 5})
+    legacy = contracts.legacy_contracts(cases=cases, people=people, **{name: office[name] for name in (
+        "decisions", "submissions", "screenings", "staff", "case_numbers", "billing")})
+    assert legacy.count() == 402 and _largest_share(legacy) < 0.3
+
+
 def test_the_strategist_is_found_by_email_in_any_case(office):
     found = consultations.crm_consultations(*[office[t] for t in (
         "intakes", "matters", "submissions", "screenings", "decisions", "staff")]).collect()
