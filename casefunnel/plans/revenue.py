@@ -17,6 +17,7 @@ from casefunnel.operators.layout import attach, conform
 from casefunnel.plans import loaders
 from casefunnel.plans.contracts import (
     CONTRACT_COLUMNS,
+    contract_record,
     crm_values,
     legacy_values,
     load_crm_contracts,
@@ -95,7 +96,7 @@ def _legacy_measures() -> dict[str, Column]:
         "bundle": F.col("terms.bundle"), "client_zip": F.coalesce("person.zip_mailing", "form.zip_code"),
         "screener": F.col("screening.screener_owner"), "call_type": F.col("screening.call_type"),
         "sd_consulted_by_id": F.col("terms.consultant_id"),
-        "record": F.to_json(F.struct("terms.decision_id", "terms.archive_id", "file.id")),
+        "record": F.to_json(contract_record()),
     }
 
 
@@ -130,15 +131,17 @@ def case_revenue(
     first, then the latest opening date, then the other columns in order.
     """
     layout = CONTRACT_COLUMNS + MEASURES
-    legacy = attach(legacy, "month", opening_month_receipts(cases, billing), F.col("file.id"), "case_id")
+    receipts = opening_month_receipts(cases, billing)
+    legacy = attach(legacy, "month", receipts, F.col("file.id"), "case_id", row_id=contract_record())
     df = conform(legacy, legacy_values(params.AGE_AS_OF) | _legacy_measures(), layout).unionByName(
         conform(crm, crm_values(params.AGE_AS_OF, False, False) | _crm_measures(), layout))
 
     screeners = staff.groupBy(normalize_email("work_email").alias("email")).agg(
         F.min(full_name("f_name", "l_name")).alias("name"))
     df = attach(df, "known", screeners, normalize_email("screener"), "email")
-    df = attach(df, "holder", contract_numbers, F.col("client_id_cl"), "case_holder_id", "contract_number:string")
-    df = attach(df, "review", paralegals, F.col("cl_case_id"), "case_id", "paralegal_assigned:string")
+    row = F.col("record")
+    df = attach(df, "holder", contract_numbers, F.col("client_id_cl"), "case_holder_id", "contract_number:string", row)
+    df = attach(df, "review", paralegals, F.col("cl_case_id"), "case_id", "paralegal_assigned:string", row)
     df = with_zip_offices(strategist_by_either_id(df, staff), office_zips, "client_zip")
 
     due = F.coalesce("sd_opening_deposit", F.lit(0).cast(MONEY_TYPE))

@@ -263,6 +263,19 @@ def test_cases_without_a_client_are_spread_over_tasks(spark, sf001, office, shuf
     assert legacy.count() == 402 and _largest_share(legacy) < 0.3
 
 
+def test_contracts_without_a_case_are_spread_over_tasks(spark, office, shuffled, monkeypatch):
+    """400 made-up matters, which no scraped case belongs to, when the file reviews are looked up."""
+    matters = _rows(spark, schemas.MATTERS, *[{"id": f"M{i}"} for i in range(400)])
+    crm = contracts.crm_contracts(matters, *[office[t] for t in (
+        "submissions", "screenings", "decisions", "staff", "intakes")])
+    reviews = spark.createDataFrame([(70, "Ada Long")], "case_id bigint, paralegal_assigned string")
+    reviewed, named = [], revenue.strategist_by_either_id
+    monkeypatch.setattr(revenue, "strategist_by_either_id", lambda df, staff: reviewed.append(df) or named(df, staff))
+    revenue.case_revenue(_gathered(office)[0], crm, *[office[t] for t in ("cases", "billing", "staff", "office_zips")],
+                         paralegals=reviews)
+    assert _largest_share(reviewed[0]) < 0.3
+
+
 def test_the_strategist_is_found_by_email_in_any_case(office):
     found = consultations.crm_consultations(*[office[t] for t in (
         "intakes", "matters", "submissions", "screenings", "decisions", "staff")]).collect()
